@@ -271,3 +271,51 @@ def status_counts(
             entries.append(F.struct(F.lit(jt).alias("join_type"), F.lit(s).alias("match_status"),
                                     F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias("rows")))
     return totals.select(F.inline(F.array(*entries))).filter(F.col("rows") > 0)
+
+
+def reconcile_many_long(
+    a: DataFrame,
+    b: DataFrame,
+    key_a: str | Sequence[str],
+    key_b: str | Sequence[str],
+    jobs: Sequence[tuple[int, str, Sequence[Comparison]]],
+    how: str = "full",
+) -> DataFrame:
+    """Several reconciliations of the same two tables on the same keys, as one
+    join: every joined row emits the long-layout rows of every job.
+
+    ``jobs`` holds ``(request_id, analysis_name, comparisons)``. Columns:
+    ``request_id`` followed by :data:`LONG_SCHEMA`.
+    """
+    all_comparisons = [c for _, _, cs in jobs for c in cs]
+    check_request(a, b, key_a, key_b, all_comparisons)
+    if not all_comparisons:
+        raise ValueError("no comparisons to run")
+    j = join_sides(
+        a, b, key_a, key_b,
+        [c.pair.column_a for c in all_comparisons],
+        [c.pair.column_b for c in all_comparisons],
+        how,
+    )
+    key_parts = [F.coalesce(F.col(f"__ka{i}"), F.col(f"__kb{i}")).cast("string") for i in range(j.n_keys)]
+    key_text = key_parts[0] if j.n_keys == 1 else F.concat_ws("|", *key_parts)
+    entries = [
+        F.struct(
+            F.lit(request_id).cast("bigint").alias("request_id"),
+            F.lit(name).cast("string").alias("analysis_name"),
+            F.lit(c.pair.index).cast("int").alias("pair_index"),
+            F.lit(c.pair.label).alias("pair_label"),
+            F.lit(c.method).alias("method"),
+            F.lit(c.method_source).alias("method_source"),
+            F.col(j.col_a[c.pair.column_a]).cast("string").alias("value_a"),
+            F.col(j.col_b[c.pair.column_b]).cast("string").alias("value_b"),
+            _result(c, j).cast("string").alias("result"),
+        )
+        for request_id, name, comparisons in jobs
+        for c in comparisons
+    ]
+    exploded = j.frame.select(key_text.alias("join_key"), F.col("match_status"), F.inline(F.array(*entries)))
+    return exploded.select(
+        "request_id", "analysis_name", "join_key", "match_status", "pair_index", "pair_label",
+        "method", "method_source", "value_a", "value_b", "result",
+    )

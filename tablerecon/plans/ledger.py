@@ -186,17 +186,22 @@ def _bank_comparisons() -> list[Comparison]:
     return assign_strict(pairs, ["math_sub", "normalized_equal", "fuzzy_levenshtein"])
 
 
+def bank_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standing reconciliation, full outer join: amount against total by
+    subtraction, currencies by normalized equality, counterparty against payee
+    by Levenshtein similarity. Keys, columns and methods are checked before
+    any data is read."""
+    ledger, bank = sides(spark, data_dir)
+    return reconcile(ledger, bank, LEDGER_KEY, BANK_KEY, _bank_comparisons())
+
+
 def reconcile_ledger_bank(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The standing reconciliation, written as ``c_results_conciliacionBancoQ1``.
+    """:func:`bank_reconciliation` written as ``c_results_conciliacionBancoQ1``.
 
-    Amount against total by subtraction, currencies by normalized equality,
-    counterparty against payee by Levenshtein similarity; full outer join.
-    Requests are checked before any data is read; the table is replaced as a
-    whole, so a rerun leaves the same table.
+    The table is replaced as a whole and the result is deterministic, so a
+    rerun after a stop leaves exactly the same table.
     """
-    ledger, bank = sides(spark, data_dir)
-    result = reconcile(ledger, bank, LEDGER_KEY, BANK_KEY, _bank_comparisons())
-    return save_result(result, BANK_ANALYSIS, out_dir)
+    return save_result(bank_reconciliation(spark, data_dir), BANK_ANALYSIS, out_dir)
 
 
 def reconcile_long_layout(spark: SparkSession, data_dir: str) -> DataFrame:
