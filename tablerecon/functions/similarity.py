@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's code with the UDF, so Python workers need not have the
 # package installed.
@@ -61,7 +62,7 @@ def jaro_winkler(a: str, b: str) -> float:
     return jaro + prefix * PREFIX_SCALE * (1.0 - jaro)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _jaro_winkler_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     out = [
         None if (x is None or y is None) else jaro_winkler(x, y)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablerecon.operators import refine as R
@@ -18,20 +19,30 @@ from tablerecon.sources.tables import read_table, table_path
 from tablerecon.streaming.jobs import file_stream, match_bank_stream, refine_stream, start_file_sink
 
 
-def _tag(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+def _tag(*parts: str) -> str:
+    return hashlib.sha1("|".join(p.rstrip("/") for p in parts).encode()).hexdigest()[:10]
 
 
 def _run(df: DataFrame, name: str, data_dir: str, out_dir: str | None, checkpoint_dir: str | None) -> DataFrame:
+    """Run the stream to the end of what has arrived; return the sink table.
+
+    The sink is named after the input folder, and its checkpoint after both
+    the input and the sink, so progress is only ever resumed for the same
+    input writing to the same table.
+    """
     spark = df.sparkSession
     root = out_dir or output_root(spark)
     cp_root = checkpoint_dir or checkpoint_root(spark)
     sink = f"{root}/{name}_{_tag(data_dir)}"
-    query = start_file_sink(df, sink, f"{cp_root}/{name}_{_tag(data_dir)}", name=None)
+    query = start_file_sink(df, sink, f"{cp_root}/{name}_{_tag(data_dir, sink)}")
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(sink)
+    try:
+        return spark.read.parquet(sink)
+    except AnalysisException:
+        # Nothing has arrived yet, so the sink holds no file.
+        return spark.createDataFrame([], df.schema)
 
 
 def refine_stream_raw_inventory(
