@@ -64,13 +64,25 @@ def transpose_headers(spark: SparkSession, sources: Mapping[str, DataFrame], ide
     return spark.createDataFrame(rows, "table_name string, source_column string, header string, ordinal int")
 
 
-def sample_row(df: DataFrame, order_by: str | Column | None = None) -> DataFrame:
+def sample_row(df: DataFrame, order_by: str | None = None) -> DataFrame:
     """One row of ``df`` with every column as text: the row with the smallest
     ``order_by`` value (default: the first column). An empty table gives one
-    row of NULLs."""
-    key = F.col(df.columns[0]) if order_by is None else (F.col(order_by) if isinstance(order_by, str) else order_by)
+    row of NULLs.
+
+    The smallest key is found first (one column read, partial aggregation in
+    every task); only rows holding it are then converted to text, and the
+    equality filter reaches the Parquet scan, which skips row groups whose
+    statistics exclude it.
+    """
+    key = order_by or df.columns[0]
+    smallest = df.agg(F.min(key)).collect()[0][0]
     as_text = F.struct(*[to_text(F.col(c)).alias(f"c{i}") for i, c in enumerate(df.columns)])
-    return df.agg(F.min_by(as_text, key).alias("row"))
+    if smallest is None:
+        return df.limit(0).agg(F.first(as_text).alias("row"))
+    holders = df.filter(F.col(key) == F.lit(smallest))
+    # Rows sharing the smallest key: take the least by their text, so the
+    # sample does not depend on the order rows arrive in.
+    return holders.agg(F.min_by(as_text, F.to_json(as_text)).alias("row"))
 
 
 def sample_values(
@@ -211,7 +223,7 @@ def drift_summary(merged: DataFrame, tables: Sequence[str]) -> DataFrame:
 
 def sync_registry(
     registry: DataFrame,
-    sources: Mapping[str, DataFrame | None],
+    sources: Mapping[str, DataFrame],
     seen_at: Column,
     header_column: str = "header",
     order_by: Mapping[str, str] | None = None,
@@ -227,7 +239,7 @@ def sync_registry(
     # One row per source column, so bounded by the schemas, not the data.
     # Bringing it to the driver once keeps the scans behind the samples from
     # running again for the summary.
-    live_rows = live_columns(spark, sources, order_by).limit(MAX_LIVE_COLUMNS + 1).collect()  # type: ignore[arg-type]
+    live_rows = live_columns(spark, sources, order_by).limit(MAX_LIVE_COLUMNS + 1).collect()
     if len(live_rows) > MAX_LIVE_COLUMNS:
         raise ValueError(f"more than {MAX_LIVE_COLUMNS} source columns in one sync")
     live = spark.createDataFrame(live_rows, LIVE_SCHEMA)

@@ -43,9 +43,9 @@ def quarantine_path(root: str, table: str) -> str:
     return f"{root}/quarantine_{table}"
 
 
-def refine_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def refine_table(spark: SparkSession, data_dir: str, table: str, config: DataFrame | None = None) -> DataFrame:
     """Refine one raw table from its kept config rows (raises when none are kept)."""
-    specs = R.table_config(_config(spark, data_dir), table)
+    specs = R.table_config(config if config is not None else _config(spark, data_dir), table)
     R.check_gate(specs, table)
     return R.refine(read_table(spark, data_dir, table), specs, table, passthrough=[ROW_ID])
 
@@ -77,7 +77,8 @@ def refine_all_configured(spark: SparkSession, data_dir: str, out_dir: str | Non
     refined; a failing table does not undo the tables already written.
     """
     root = out_dir or output_root(spark)
-    counts = configured_column_gate(spark, data_dir).orderBy("table_name").collect()
+    config = _config(spark, data_dir)
+    counts = R.configured_counts(config).orderBy("table_name").collect()
     report = []
     for row in counts:
         table, kept = row["table_name"], row["configured_count"]
@@ -86,7 +87,7 @@ def refine_all_configured(spark: SparkSession, data_dir: str, out_dir: str | Non
             report.append((table, kept, None, None, None))
             continue
         try:
-            written = write_table(refine_table(spark, data_dir, table), refined_path(root, table))
+            written = write_table(refine_table(spark, data_dir, table, config), refined_path(root, table))
             totals = written.agg(
                 F.count(F.lit(1)).alias("rows_in"),
                 F.count_if("is_valid").alias("rows_valid"),

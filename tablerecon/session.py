@@ -11,11 +11,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: times carry no zone, adaptive execution
-# re-plans joins and splits skewed partitions at run time.
+# re-plans joins and splits skewed partitions at run time. Comparison methods
+# make the stage after a reconciliation join CPU-bound rather than
+# shuffle-bound, so coalesced partitions are kept small enough (by shuffle
+# bytes) for that stage to use every core.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
 }

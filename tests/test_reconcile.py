@@ -119,3 +119,17 @@ def test_hot_key_rows_multiply_as_in_sql(spark):
     out = reconcile(a, b, "id", "ref", assign_global(pair_by_position(["amount"], ["total"])))
     assert out.count() == 600
     assert out.filter("match_status = 'both'").count() == 600
+
+
+def test_stored_requests(spark):
+    from tablerecon.plans import ledger, requests
+
+    from .conftest import scale_dir
+    d = scale_dir("0.001")
+    with pytest.raises(ValueError, match="invalid"):
+        requests.run_request(spark, d, 110)
+    one = requests.run_request(spark, d, 101)
+    assert one.count() == 3 * ledger.bank_reconciliation(spark, d).count()
+    batch = requests.reconcile_batch_requests(spark, d)
+    assert batch.filter("request_id = 101").exceptAll(one).count() == 0
+    assert {r[0] for r in batch.select("request_id").distinct().collect()} == {101, 102, 103, 104, 107, 108, 109}
