@@ -303,3 +303,19 @@ def unmatched_aging(spark: SparkSession, data_dir: str, as_of: date = date(2026,
         F.count(F.lit(1)).alias("entries"),
         F.sum("amount").alias("amount_total"),
     )
+
+
+def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ledger account: entries delivered more than once and the surplus
+    copies they add, to clean re-deliveries before reconciling.
+
+    Copies are counted per entry with partial aggregation, then per account,
+    so a hot account or entry is one row after the map side.
+    """
+    ledger = read_table(spark, data_dir, LEDGER)
+    per_entry = ledger.groupBy("account_code", LEDGER_KEY).agg(F.count(F.lit(1)).alias("copies"))
+    repeated = per_entry.filter(F.col("copies") > 1)
+    return repeated.groupBy("account_code").agg(
+        F.count(F.lit(1)).alias("repeated_entries"),
+        F.sum(F.col("copies") - 1).alias("surplus_copies"),
+    )

@@ -206,3 +206,19 @@ def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock category labels as camelCase identifiers, accents stripped."""
     raw = read_table(spark, data_dir, INVENTORY)
     return raw.select(ROW_ID, camel_identifier(F.col("category")).alias("category_label"))
+
+
+def repeated_human_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refined stock keys found on more than one row, with their row count and
+    first and last load, to spot repeated loads of the same item and site.
+
+    Rows without a key are left out; the grouping aggregates map-side, so a
+    hot key never gathers its rows in one task.
+    """
+    refined = refine_table(spark, data_dir, INVENTORY)
+    keyed = refined.filter(F.col("human_key").isNotNull())
+    return keyed.groupBy("human_key").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min(ROW_ID).alias("first_load_seq"),
+        F.max(ROW_ID).alias("last_load_seq"),
+    ).filter(F.col("rows") > 1)
