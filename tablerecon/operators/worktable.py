@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablerecon.operators.preview import check_columns
+from tablerecon.session import ensure_checkpoint_dir
 
 
 def order_column(column: str, direction: str | None) -> Column:
@@ -30,23 +31,37 @@ def order_column(column: str, direction: str | None) -> Column:
 _ORDINAL_BITS = 33  # monotonically_increasing_id: partition id above, ordinal below
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def number_rows(
+    df: DataFrame,
+    order: Sequence[Column],
+    name: str = "position",
+    partitions: int | None = None,
+) -> DataFrame:
     """Add the 1-based place of each row in the order ``order``.
 
     A window without a partition clause would pull every row into one task.
-    Instead the rows are range-partitioned on the order and sorted within each
-    range; ``monotonically_increasing_id`` then gives each row its range and
-    its ordinal inside it. The per-range row counts (one row per partition, so
-    bounded by the partition count, not the data) are turned into offsets and
-    broadcast back.
+    Instead the rows are range-partitioned on the order into ``partitions``
+    ranges (default: ``spark.sql.shuffle.partitions``) and sorted within each;
+    ``monotonically_increasing_id`` then gives each row its range and its
+    ordinal inside it. The per-range row counts (one row per range, so bounded
+    by the partition count, not the data) become offsets that are broadcast
+    back.
+
+    Range bounds come from a seeded sample, so two evaluations of the ranged
+    rows could cut different ranges. The tagged rows are therefore
+    checkpointed to the shared checkpoint folder once, and both the counts
+    and the numbered output read that copy; a lost executor cannot change it.
     """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("__id", F.monotonically_increasing_id()).select(
         *columns,
         F.shiftright(F.col("__id"), _ORDINAL_BITS).alias("__part"),
         (F.col("__id").bitwiseAND(F.lit((1 << _ORDINAL_BITS) - 1))).alias("__ordinal"),
-    )
+    ).checkpoint(eager=True)
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         "__part",

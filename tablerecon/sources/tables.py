@@ -7,25 +7,57 @@ every operator, since all of them take DataFrames.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablerecon.functions.text import name_is_identifier
 
+# Schemas already inferred for local Parquet paths, keyed by path, modification
+# time and size, so reopening an unchanged table skips the footer-reading job.
+_SCHEMAS: dict[tuple, StructType] = {}
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def _local_stamp(path: str) -> tuple | None:
+    parsed = urlparse(path)
+    if parsed.scheme not in ("", "file"):
+        return None
+    try:
+        st = os.stat(parsed.path if parsed.scheme else path)
+    except OSError:
+        return None
+    return (path, st.st_mtime_ns, st.st_size)
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """``spark.read.parquet(path)``, reusing the schema of an unchanged local path."""
+    stamp = _local_stamp(path)
+    if stamp is not None:
+        key = (*stamp, spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled", "true"))
+        schema = _SCHEMAS.get(key)
+        if schema is not None:
+            return spark.read.schema(schema).parquet(path)
+        df = spark.read.parquet(path)
+        _SCHEMAS[key] = df.schema
+        return df
+    return spark.read.parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str | None, table: str, schema: str | None = None) -> DataFrame:
     """Scan one table: ``<data_dir>/<table>.parquet``, or the catalog table
     ``schema.table`` when no folder is given. Filters and projections applied
     later are pushed into the Parquet scan by the optimizer."""
     if data_dir is None:
         return spark.table(f"{schema}.{table}" if schema else table)
-    return spark.read.parquet(table_path(data_dir, table))
+    return read_parquet(spark, table_path(data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> dict[str, DataFrame]:
