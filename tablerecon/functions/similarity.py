@@ -40,11 +40,13 @@ def jaro_winkler(a: str, b: str) -> float:
     for i, ch in enumerate(a):
         lo = max(0, i - window)
         hi = min(i + window + 1, len_b)
-        for j in range(lo, hi):
-            if not used_b[j] and b[j] == ch:
-                used_b[j] = True
-                matched_a.append(ch)
-                break
+        # The first unused equal character inside the window.
+        j = b.find(ch, lo, hi) if lo < hi else -1
+        while j != -1 and used_b[j]:
+            j = b.find(ch, j + 1, hi)
+        if j != -1:
+            used_b[j] = True
+            matched_a.append(ch)
     m = len(matched_a)
     if m == 0:
         return 0.0

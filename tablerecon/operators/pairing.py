@@ -154,3 +154,19 @@ def assign_strict(
     for m in methods:
         get_method(m)
     return [Comparison(p, m, SOURCE_USER, dict(opts.get(m, {}))) for p, m in zip(pairs, methods)]
+
+
+def batch_jobs(structures: Sequence[Any], method_sets: Sequence[Any]) -> list[tuple[Any, Any]]:
+    """Pair request structures with method sets for a batch of reconciliations.
+
+    The batch runs max(n, m) jobs for n structures and m method sets; past the
+    end of the shorter list, its **first** item is used again.
+    """
+    if not structures or not method_sets:
+        raise ValueError("a batch needs at least one structure and one method set")
+    n = max(len(structures), len(method_sets))
+    return [
+        (structures[i] if i < len(structures) else structures[0],
+         method_sets[i] if i < len(method_sets) else method_sets[0])
+        for i in range(n)
+    ]

@@ -133,3 +133,12 @@ def test_stored_requests(spark):
     batch = requests.reconcile_batch_requests(spark, d)
     assert batch.filter("request_id = 101").exceptAll(one).count() == 0
     assert {r[0] for r in batch.select("request_id").distinct().collect()} == {101, 102, 103, 104, 107, 108, 109}
+
+
+def test_batch_jobs_fall_back_to_the_first_item():
+    from tablerecon.operators.pairing import batch_jobs
+
+    assert batch_jobs(["s0", "s1", "s2"], ["m0", "m1"]) == [("s0", "m0"), ("s1", "m1"), ("s2", "m0")]
+    assert batch_jobs(["s0"], ["m0", "m1"]) == [("s0", "m0"), ("s0", "m1")]
+    with pytest.raises(ValueError):
+        batch_jobs([], ["m0"])
