@@ -1,0 +1,24 @@
+"""Keeping every core busy when an input arrives in too few pieces.
+
+A table exported as one large file with a single Parquet row group scans as
+one task, and so does every row-by-row step fused into that scan (method
+evaluation after a broadcast join, refinement). Such a coarse input is spread
+over as many partitions as the cluster has cores. Inputs that already scan
+in at least that many partitions, as any large table does, are left as they
+are, so this adds no shuffle at scale.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_coarse_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` itself, or ``df`` spread round-robin over ``min_partitions``
+    (default: the cluster's default parallelism) when it has fewer."""
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

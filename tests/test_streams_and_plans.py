@@ -70,9 +70,17 @@ def test_jaro_winkler_is_the_only_python_step(spark):
     assert "EvalPython" not in plan_text(ledger.method_fuzzy_levenshtein(spark, scale_dir("0.001")))
 
 
-def test_refinement_has_no_shuffle(spark):
-    plan = plan_text(stock.refine_table(spark, scale_dir("0.001"), "raw_inventory"))
-    assert "Exchange" not in plan
+def test_refinement_has_no_shuffle_of_its_own(spark, scratch_dir):
+    raw = read_table(spark, scale_dir("0.001"), "raw_inventory")
+    specs = R.table_config(read_table(spark, scale_dir("0.001"), "ingest_config"), "raw_inventory")
+    # A finely split input is refined where it is scanned.
+    raw.repartition(16).write.parquet(f"{scratch_dir}/fine")
+    fine = spark.read.parquet(f"{scratch_dir}/fine")
+    assert fine.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert "Exchange" not in plan_text(R.refine(fine, specs, "raw_inventory", ["load_seq"]))
+    # A single-file input is spread over the cores once, round-robin.
+    coarse = plan_text(R.refine(raw.coalesce(1), specs, "raw_inventory", ["load_seq"]))
+    assert coarse.count("Exchange") == 1 and "RoundRobinPartitioning" in coarse
 
 
 def test_filters_reach_the_scan(spark):
