@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablerecon.operators import refine as R
 from tablerecon.session import checkpoint_root, output_root
 from tablerecon.sources.tables import read_table, table_path
-from tablerecon.streaming.jobs import file_stream, match_bank_stream, refine_stream, start_file_sink
+from tablerecon.streaming.jobs import file_stream, refine_stream, start_batch_matcher, start_file_sink
 
 
 def _tag(*parts: str) -> str:
@@ -72,8 +72,30 @@ def reconcile_stream_bank_lines(
     max_files_per_trigger: int | None = 1,
 ) -> DataFrame:
     """Match bank line files as they arrive against the ledger, appending to
-    ``stream_bank_matches_*``: status and amount difference per line."""
+    ``stream_bank_matches_*``: status and amount difference per line.
+
+    Each micro-batch reads the current ledger and keeps only the rows its
+    refs name before joining, so a batch costs one scan of the ledger's key
+    and amount, not a shuffle of the ledger.
+    """
     bank = read_table(spark, data_dir, "bank_lines")
-    ledger = read_table(spark, data_dir, "ledger_entries")
     stream = file_stream(spark, table_path(data_dir, "bank_lines"), bank.schema, max_files_per_trigger)
-    return _run(match_bank_stream(stream, ledger), "stream_bank_matches", data_dir, out_dir, checkpoint_dir)
+    root = out_dir or output_root(spark)
+    cp_root = checkpoint_dir or checkpoint_root(spark)
+    sink = f"{root}/stream_bank_matches_{_tag(data_dir)}"
+    query = start_batch_matcher(
+        stream,
+        lambda session: read_table(session, data_dir, "ledger_entries"),
+        sink,
+        f"{cp_root}/stream_bank_matches_{_tag(data_dir, sink)}",
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    columns = ["line_id", "entry_ref", "match_status", "amount", "total", "amount_minus_total"]
+    try:
+        return spark.read.parquet(sink).select(*columns)
+    except AnalysisException:
+        # Nothing has arrived yet, so the sink holds no file.
+        return spark.createDataFrame([], "line_id bigint, entry_ref bigint, match_status string, "
+                                         "amount decimal(18,2), total decimal(18,2), amount_minus_total decimal(19,2)")

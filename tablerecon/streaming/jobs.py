@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,11 +70,14 @@ def match_bank_stream(
     line_key: str = "entry_ref",
     ledger_key: str = "entry_id",
 ) -> DataFrame:
-    """Bank lines (a stream) left-joined to the ledger (a table read whole).
+    """Bank lines (a stream or one batch of it) left-joined to the ledger.
 
     One row per line and matching ledger row; a line with a NULL or unknown
     ref gives one ``only_b`` row. Only the key and amount of the ledger are
-    read. Each micro-batch joins against the current ledger snapshot.
+    read. As a stream-static join, each micro-batch joins against the current
+    ledger snapshot; :func:`start_batch_matcher` is the form for a large
+    ledger, which filters the ledger by each batch's refs instead of
+    shuffling it.
     """
     book = ledger.select(F.col(ledger_key).alias("__entry"), F.col("amount"), F.lit(True).alias("__in_a"))
     joined = lines.join(book, lines[line_key] == book["__entry"], "left")
@@ -87,3 +90,69 @@ def match_bank_stream(
         "total",
         F.when(matched, F.try_subtract(F.col("amount"), F.col("total"))).alias("amount_minus_total"),
     )
+
+
+# Distinct refs of one micro-batch that may be broadcast to filter the ledger
+# (8 bytes each, so at most ~40 MB). A larger batch joins by shuffle instead.
+MAX_BROADCAST_REFS = 5_000_000
+
+
+def ledger_rows_for_batch(
+    lines: DataFrame,
+    ledger: DataFrame,
+    line_key: str = "entry_ref",
+    ledger_key: str = "entry_id",
+    max_broadcast_refs: int = MAX_BROADCAST_REFS,
+) -> DataFrame:
+    """The ledger rows one batch of lines can match.
+
+    The batch's distinct refs are counted; when they fit under
+    ``max_broadcast_refs`` they are broadcast and the ledger is filtered where
+    it is scanned (a broadcast semi join), so the ledger is never shuffled for
+    a batch. Otherwise the whole ledger is returned and the batch joins it by
+    shuffle.
+    """
+    refs = lines.select(F.col(line_key).alias("__ref")).where(F.col("__ref").isNotNull()).distinct()
+    if refs.count() > max_broadcast_refs:
+        return ledger
+    return ledger.join(F.broadcast(refs), ledger[ledger_key] == refs["__ref"], "left_semi")
+
+
+def start_batch_matcher(
+    lines: DataFrame,
+    load_ledger: Callable[[SparkSession], DataFrame],
+    sink_path: str,
+    checkpoint: str,
+    line_key: str = "entry_ref",
+    ledger_key: str = "entry_id",
+    max_broadcast_refs: int = MAX_BROADCAST_REFS,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Match each micro-batch of ``lines`` to the ledger and append the result
+    to the table at ``sink_path``, partitioned by ``batch_id``.
+
+    ``load_ledger`` reads the current ledger in the batch's session. Each
+    batch is matched against only the ledger rows its refs name (see
+    :func:`ledger_rows_for_batch`). A batch that is run again after a failure
+    replaces its own ``batch_id`` partition, so every line is written exactly
+    once; the checkpoint records which batches are done.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            book = ledger_rows_for_batch(batch, load_ledger(batch.sparkSession), line_key, ledger_key,
+                                         max_broadcast_refs)
+            out = match_bank_stream(batch, book, line_key, ledger_key).withColumn("batch_id", F.lit(batch_id))
+            out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy("batch_id").parquet(sink_path)
+        finally:
+            batch.unpersist()
+
+    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tablerecon.operators import refine as R
 from tablerecon.plans import columns, ledger, requests, stock, work
 from tablerecon.sources.tables import read_table
-from tablerecon.streaming.jobs import file_stream, match_bank_stream, start_file_sink
+from tablerecon.streaming.jobs import (
+    file_stream,
+    ledger_rows_for_batch,
+    match_bank_stream,
+    start_batch_matcher,
+    start_file_sink,
+)
 
 from .conftest import data_root, scale_dir
 
@@ -52,6 +58,47 @@ def test_stream_matches_keep_unmatched_lines(spark, scratch_dir):
     assert out.filter("match_status = 'only_b'").filter("amount_minus_total IS NOT NULL").count() == 0
 
 
+@pytest.mark.parametrize("max_refs", [5_000_000, 0])
+def test_batch_matcher_restarts_and_equals_the_batch_join(spark, scratch_dir, max_refs):
+    d = scale_dir("0.001")
+    bank = read_table(spark, d, "bank_lines")
+    ledger_rows = read_table(spark, d, "ledger_entries")
+    landing, sink, checkpoint = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/cp"
+    parts = bank.randomSplit([1.0, 1.0, 1.0], seed=3)
+    for i, part in enumerate(parts[:2]):
+        part.write.parquet(f"{landing}/part={i}")
+
+    def run():
+        stream = file_stream(spark, landing, bank.schema, max_files_per_trigger=1).drop("part")
+        q = start_batch_matcher(stream, lambda s: read_table(s, d, "ledger_entries"), sink, checkpoint,
+                                max_broadcast_refs=max_refs)
+        q.awaitTermination()
+        assert q.exception() is None
+
+    run()
+    first = spark.read.parquet(sink).count()
+    run()  # a restart with nothing new adds nothing
+    assert spark.read.parquet(sink).count() == first
+    parts[2].write.parquet(f"{landing}/part=2")
+    run()
+    out = spark.read.parquet(sink).drop("batch_id")
+    expected = match_bank_stream(bank, ledger_rows)
+    assert out.count() == expected.count()
+    assert out.select(*expected.columns).exceptAll(expected).count() == 0
+    assert out.select("line_id").distinct().count() == bank.count()
+
+
+def test_batch_refs_filter_the_ledger_without_shuffling_it(spark):
+    d = scale_dir("0.001")
+    lines = read_table(spark, d, "bank_lines").limit(50)
+    book = ledger_rows_for_batch(lines, read_table(spark, d, "ledger_entries"))
+    plan = plan_text(book)
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    expected = read_table(spark, d, "ledger_entries").join(
+        lines.select(F.col("entry_ref").alias("entry_id")).distinct(), "entry_id", "left_semi")
+    assert book.exceptAll(expected).count() == 0 and expected.exceptAll(book).count() == 0
+
+
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
