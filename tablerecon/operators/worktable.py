@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablerecon.operators.preview import check_columns
 from tablerecon.session import ensure_checkpoint_dir
@@ -31,6 +32,26 @@ def order_column(column: str, direction: str | None) -> Column:
 _ORDINAL_BITS = 33  # monotonically_increasing_id: partition id above, ordinal below
 
 
+def _hashable(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.MapType):
+        return False
+    if isinstance(dtype, T.ArrayType):
+        return _hashable(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return all(_hashable(f.dataType) for f in dtype.fields)
+    return True
+
+
+def row_tiebreak(df: DataFrame) -> Column:
+    """A hash of each row's values, to order rows whose sort keys are equal.
+
+    It is deterministic (a re-run cuts the same ranges) and spreads one
+    heavily repeated sort value over many ranges instead of one task.
+    """
+    cols = [F.col(f.name) for f in df.schema.fields if _hashable(f.dataType)]
+    return F.xxhash64(*cols) if cols else F.lit(0)
+
+
 def number_rows(
     df: DataFrame,
     order: Sequence[Column],
@@ -42,7 +63,10 @@ def number_rows(
     A window without a partition clause would pull every row into one task.
     Instead the rows are range-partitioned on the order into ``partitions``
     ranges (default: ``spark.sql.shuffle.partitions``) and sorted within each;
-    ``monotonically_increasing_id`` then gives each row its range and its
+    Rows with equal sort keys are further ordered by a hash of their values
+    (:func:`row_tiebreak`), so a sort value shared by a third of the rows is
+    cut into many ranges rather than sent to one task; ties get no promised
+    order anyway. ``monotonically_increasing_id`` then gives each row its range and its
     ordinal inside it. The per-range row counts (one row per range, so bounded
     by the partition count, not the data) become offsets that are broadcast
     back.
@@ -56,7 +80,8 @@ def number_rows(
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    keys = [*order, F.col("__tie")]
+    ranged = df.withColumn("__tie", row_tiebreak(df)).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     tagged = ranged.withColumn("__id", F.monotonically_increasing_id()).select(
         *columns,
         F.shiftright(F.col("__id"), _ORDINAL_BITS).alias("__part"),

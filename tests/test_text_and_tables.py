@@ -72,6 +72,21 @@ def test_numbering_spans_many_partitions(spark):
     assert sorted((r["position"], r["v"]) for r in rows) == [(i + 1, 4999 - i) for i in range(5000)]
 
 
+def test_numbering_splits_a_heavily_repeated_sort_value(spark):
+    # Two thirds of the rows share one sort value; the other column differs.
+    df = spark.range(0, 6000, 1, 8).select(
+        F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(F.lit(-1)).alias("v"),
+        F.col("id").alias("other"),
+    )
+    numbered = number_rows(df, [F.col("v").asc()], partitions=8)
+    rows = numbered.collect()
+    assert sorted(r["position"] for r in rows) == list(range(1, 6001))
+    by_position = [r["v"] for r in sorted(rows, key=lambda r: r["position"])]
+    assert by_position == sorted(by_position)
+    hot_parts = numbered.filter("v = -1").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert hot_parts > 1
+
+
 def test_preview_and_projection(spark):
     df = spark.range(25).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
     rows = preview(df, "s", "t", n=10, order_by=["k"]).orderBy("k").collect()
