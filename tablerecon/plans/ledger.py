@@ -295,13 +295,35 @@ def unmatched_aging(spark: SparkSession, data_dir: str, as_of: date = date(2026,
     quoted = bank.select(F.col(BANK_KEY).alias("ref")).where(F.col("ref").isNotNull()).distinct()
     entries = ledger.select(LEDGER_KEY, "posted_at", "amount").dropDuplicates([LEDGER_KEY])
     unmatched = entries.join(quoted, entries[LEDGER_KEY] == quoted["ref"], "left_anti")
-    age = F.datediff(F.lit(as_of), F.to_date("posted_at"))
+    return unmatched.groupBy(_age_bucket("posted_at", as_of).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.sum("amount").alias("amount_total"),
+    )
+
+
+def _age_bucket(moment: str, as_of: date):
+    age = F.datediff(F.lit(as_of), F.to_date(moment))
     bucket = F.lit(AGING_LAST)
     for limit, label in reversed(AGING_BUCKETS):
         bucket = F.when(age <= limit, F.lit(label)).otherwise(bucket)
-    return unmatched.groupBy(bucket.alias("bucket")).agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.sum("amount").alias("amount_total"),
+    return bucket
+
+
+def bank_lines_without_entry(spark: SparkSession, data_dir: str, as_of: date = date(2026, 7, 1)) -> DataFrame:
+    """Bank lines that quote no ledger entry (a NULL ref or one that names no
+    entry_id), aged by value date in day buckets as of ``as_of``, with their
+    count and total: the bank-side twin of :func:`unmatched_aging`.
+
+    Only the distinct ledger ids are shuffled against the lines (an anti join
+    whose line side adaptive execution can split when one ref is hot); every
+    bank row counts, as the statement delivered it.
+    """
+    ledger, bank = sides(spark, data_dir)
+    ids = ledger.select(F.col(LEDGER_KEY).alias("__id")).where(F.col("__id").isNotNull()).distinct()
+    lonely = bank.join(ids, bank[BANK_KEY] == ids["__id"], "left_anti")
+    return lonely.groupBy(_age_bucket("value_at", as_of).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("total").alias("amount_total"),
     )
 
 

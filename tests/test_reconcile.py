@@ -142,3 +142,25 @@ def test_batch_jobs_fall_back_to_the_first_item():
     assert batch_jobs(["s0"], ["m0", "m1"]) == [("s0", "m0"), ("s0", "m1")]
     with pytest.raises(ValueError):
         batch_jobs([], ["m0"])
+
+
+def test_bank_lines_without_entry_ages_unquoted_lines(spark, scratch_dir):
+    from datetime import datetime
+
+    from tablerecon.plans.ledger import bank_lines_without_entry
+
+    ledger_rows = spark.createDataFrame(
+        [(1, D("10.00")), (2, D("20.00")), (None, D("5.00"))], "entry_id bigint, amount decimal(18,2)")
+    bank_rows = [
+        (1, 1, datetime(2026, 6, 30), D("10.00")),     # quotes entry 1
+        (2, None, datetime(2026, 6, 20), D("1.50")),   # no ref
+        (3, 99, datetime(2026, 3, 1), D("2.50")),      # unknown ref, 122 days old
+        (4, 99, datetime(2026, 3, 2), None),           # same unknown ref, no total
+        (5, 7, datetime(2026, 7, 15), D("4.00")),      # dated after the cut-off
+        (6, 8, datetime(2025, 1, 1), D("-3.00")),      # over 180 days
+    ] + [(100 + i, 2, datetime(2026, 1, 1), D("1.00")) for i in range(20)]  # a hot ref that exists
+    bank = spark.createDataFrame(bank_rows, "line_id bigint, entry_ref bigint, value_at timestamp_ntz, total decimal(18,2)")
+    ledger_rows.write.parquet(f"{scratch_dir}/ledger_entries.parquet")
+    bank.write.parquet(f"{scratch_dir}/bank_lines.parquet")
+    got = {r["bucket"]: (r["lines"], r["amount_total"]) for r in bank_lines_without_entry(spark, scratch_dir).collect()}
+    assert got == {"0-30": (2, D("5.50")), "91-180": (2, D("2.50")), "181+": (1, D("-3.00"))}
