@@ -327,6 +327,33 @@ def bank_lines_without_entry(spark: SparkSession, data_dir: str, as_of: date = d
     )
 
 
+# An entry that reaches the export this many days after its booking time is
+# late for a month-end reconciliation cut-off.
+LATE_AFTER_DAYS = 20
+
+
+def late_ledger_arrivals(spark: SparkSession, data_dir: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per account and posting month: entries loaded ``late_after_days`` or
+    more after posting, the longest delay in calendar days and their amount.
+
+    Late entries distort a reconciliation cut-off: the bank line is there, the
+    entry is not yet. Re-delivered exact copies count once. Only the late rows
+    are de-duplicated (one shuffle of a small share), then grouped with
+    partial aggregation, so a dominant account costs no single large task.
+    """
+    ledger = read_table(spark, data_dir, LEDGER)
+    late = ledger.where(
+        F.col("loaded_at") >= F.col("posted_at") + F.make_dt_interval(F.lit(late_after_days))
+    ).select(LEDGER_KEY, "account_code", "posted_at", "loaded_at", "amount").distinct()
+    return late.groupBy(
+        "account_code", F.trunc(F.to_date("posted_at"), "month").alias("posted_month")
+    ).agg(
+        F.count(F.lit(1)).alias("late_entries"),
+        F.max(F.datediff(F.to_date("loaded_at"), F.to_date("posted_at"))).alias("max_delay_days"),
+        F.sum("amount").alias("amount_total"),
+    )
+
+
 def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ledger account: entries delivered more than once and the surplus
     copies they add, to clean re-deliveries before reconciling.

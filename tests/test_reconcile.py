@@ -164,3 +164,25 @@ def test_bank_lines_without_entry_ages_unquoted_lines(spark, scratch_dir):
     bank.write.parquet(f"{scratch_dir}/bank_lines.parquet")
     got = {r["bucket"]: (r["lines"], r["amount_total"]) for r in bank_lines_without_entry(spark, scratch_dir).collect()}
     assert got == {"0-30": (2, D("5.50")), "91-180": (2, D("2.50")), "181+": (1, D("-3.00"))}
+
+
+def test_late_ledger_arrivals_counts_each_entry_once(spark, scratch_dir):
+    from datetime import datetime, timedelta
+
+    from tablerecon.plans.ledger import late_ledger_arrivals
+
+    posted = datetime(2026, 3, 31, 23, 0)
+    rows = [
+        (1, "GL-1", posted, posted + timedelta(days=20), D("10.00")),              # exactly 20 days: late
+        (1, "GL-1", posted, posted + timedelta(days=20), D("10.00")),              # its re-delivered copy
+        (2, "GL-1", posted, posted + timedelta(days=19, hours=23), D("99.00")),    # just under: on time
+        (3, "GL-1", datetime(2026, 3, 1), datetime(2026, 6, 1), None),             # 92 days, no amount
+        (4, "GL-2", datetime(2026, 4, 2), datetime(2026, 5, 2), D("-5.00")),       # next month, other account
+        (5, "GL-2", datetime(2026, 4, 2), None, D("7.00")),                        # never loaded
+    ]
+    df = spark.createDataFrame(
+        rows, "entry_id bigint, account_code string, posted_at timestamp_ntz, loaded_at timestamp_ntz, amount decimal(18,2)")
+    df.write.parquet(f"{scratch_dir}/ledger_entries.parquet")
+    got = {(r["account_code"], str(r["posted_month"])): (r["late_entries"], r["max_delay_days"], r["amount_total"])
+           for r in late_ledger_arrivals(spark, scratch_dir).collect()}
+    assert got == {("GL-1", "2026-03-01"): (2, 92, D("10.00")), ("GL-2", "2026-04-01"): (1, 30, D("-5.00"))}
