@@ -11,11 +11,13 @@ The ``method_*`` jobs run one comparison method over every matched pair
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablerecon.functions.methods import math_tolerance
 from tablerecon.operators.pairing import (
     SOURCE_USER,
     Comparison,
@@ -354,6 +356,37 @@ def late_ledger_arrivals(spark: SparkSession, data_dir: str, late_after_days: in
     )
 
 
+# Split payments are rounded per line, so their sum may miss the entry by a cent.
+SPLIT_TOLERANCE = Decimal("0.01")
+
+
+def split_payment_check(spark: SparkSession, data_dir: str, tolerance: Decimal = SPLIT_TOLERANCE) -> DataFrame:
+    """Entries paid over two or more bank lines: the summed line totals
+    against the ledger amount, and whether they agree within ``tolerance``.
+
+    Line by line such entries show as amount mismatches; summed they do not.
+    Lines are reduced to one row per ref (partial aggregation, so a ref on a
+    third of the lines costs one row per task) and entries to their distinct
+    (entry_id, amount) before the join. NULL totals are left out of the sum,
+    which is NULL when every line's total is.
+    """
+    ledger, bank = sides(spark, data_dir)
+    per_ref = bank.where(F.col(BANK_KEY).isNotNull()).groupBy(F.col(BANK_KEY).alias(LEDGER_KEY)).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("total").alias("lines_total"),
+    ).where(F.col("lines") >= 2)
+    entries = ledger.select(LEDGER_KEY, "amount").distinct()
+    joined = entries.join(per_ref, LEDGER_KEY)
+    return joined.select(
+        LEDGER_KEY,
+        "lines",
+        "amount",
+        "lines_total",
+        F.try_subtract(F.col("amount"), F.col("lines_total")).alias("difference"),
+        math_tolerance(F.col("amount"), F.col("lines_total"), tolerance).alias("within_tolerance"),
+    )
+
+
 def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ledger account: entries delivered more than once and the surplus
     copies they add, to clean re-deliveries before reconciling.

@@ -186,3 +186,33 @@ def test_late_ledger_arrivals_counts_each_entry_once(spark, scratch_dir):
     got = {(r["account_code"], str(r["posted_month"])): (r["late_entries"], r["max_delay_days"], r["amount_total"])
            for r in late_ledger_arrivals(spark, scratch_dir).collect()}
     assert got == {("GL-1", "2026-03-01"): (2, 92, D("10.00")), ("GL-2", "2026-04-01"): (1, 30, D("-5.00"))}
+
+
+def test_split_payment_check_sums_lines_per_entry(spark, scratch_dir):
+    from datetime import datetime
+
+    from tablerecon.plans.ledger import split_payment_check
+
+    ledger_rows = spark.createDataFrame(
+        [(1, D("10.00")), (1, D("10.00")), (2, D("10.00")), (3, D("10.00")), (4, D("5.00")), (5, D("7.00"))],
+        "entry_id bigint, amount decimal(18,2)")
+    t = datetime(2026, 1, 1)
+    bank = spark.createDataFrame([
+        (1, 1, t, D("4.00")), (2, 1, t, D("6.00")),                      # exact split; entry delivered twice
+        (3, 2, t, D("3.33")), (4, 2, t, D("3.33")), (5, 2, t, D("3.33")),  # one cent short: within
+        (6, 3, t, D("5.00")), (7, 3, t, D("4.98")),                      # two cents short: outside
+        (8, 4, t, None), (9, 4, t, None),                                # no totals at all
+        (10, 5, t, D("7.00")),                                           # a single line is no split
+        (11, None, t, D("1.00")), (12, None, t, D("2.00")),              # no ref
+        (13, 9, t, D("1.00")), (14, 9, t, D("1.00")),                    # ref names no entry
+    ], "line_id bigint, entry_ref bigint, value_at timestamp_ntz, total decimal(18,2)")
+    ledger_rows.write.parquet(f"{scratch_dir}/ledger_entries.parquet")
+    bank.write.parquet(f"{scratch_dir}/bank_lines.parquet")
+    got = {r["entry_id"]: (r["lines"], r["lines_total"], r["difference"], r["within_tolerance"])
+           for r in split_payment_check(spark, scratch_dir).collect()}
+    assert got == {
+        1: (2, D("10.00"), D("0.00"), True),
+        2: (3, D("9.99"), D("0.01"), True),
+        3: (2, D("9.98"), D("0.02"), False),
+        4: (2, None, None, None),
+    }
