@@ -4,15 +4,20 @@
 method per column pair. It is one shuffle join plus one projection, however
 many pairs there are; only the keys and pair columns are read.
 
-Plan shape. A full outer join is written as the union of
+Plan shape. Rows with a NULL key part can never match, so they go straight
+to the output as unmatched rows without being shuffled. The keyed rows form
 
-* ``A LEFT JOIN B`` (matched rows and A-only rows), and
-* ``B LEFT ANTI JOIN distinct(A.key)`` (B-only rows).
+* ``A JOIN B`` (matched rows),
+* A rows with no hit in ``distinct(B.key)`` (A-only rows), and
+* B rows with no hit in ``distinct(A.key)`` (B-only rows),
 
-Adaptive execution can split skewed partitions of the streamed side of left
-outer and anti joins, but not of a full outer join, so this form survives a
-key (or the NULL key) that holds a large share of the rows. The distinct A
-keys are pre-aggregated map-side before their shuffle.
+the last two as left joins to the distinct keys. Adaptive execution can
+split a skewed partition on both sides of an inner join and on the row side
+of a left join, but on neither side of a full outer join, so this form
+survives a key of either side that holds a large share of the rows: the
+distinct keys hold each key once. Each side's keyed rows are shuffled once,
+the inner join and the left join reading the same exchange; the distinct
+keys are pre-aggregated map-side before their own, smaller shuffle.
 
 Semantics: NULL keys never match; repeated keys multiply rows, as in SQL.
 ``match_status`` is ``both``, ``only_a`` or ``only_b``, derived from a marker
@@ -24,6 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,19 +123,33 @@ def join_sides(
         *[F.col(c).alias(col_b[c]) for c in cols_b],
         F.lit(True).alias("__in_b"),
     ))
-    on = [F.col(f"__ka{i}") == F.col(f"__kb{i}") for i in range(len(ka))]
-
-    if how == "full":
-        matched = side_a.join(side_b, on, "left")
-        keys_a = side_a.select(*[f"__ka{i}" for i in range(len(ka))]).distinct()
-        only_b = side_b.join(keys_a, on, "left_anti")
-        joined = matched.unionByName(only_b, allowMissingColumns=True)
-    elif how in ("inner", "left"):
-        joined = side_a.join(side_b, on, how)
-    elif how == "right":
-        joined = side_b.join(side_a, on, "left")
-    else:
+    if how not in JOIN_TYPES:
         raise ValueError(f"join type must be one of {JOIN_TYPES}, not {how!r}")
+    key_names_a = [f"__ka{i}" for i in range(len(ka))]
+    key_names_b = [f"__kb{i}" for i in range(len(ka))]
+
+    def all_keys(names: list[str]) -> Column:
+        return reduce(lambda x, y: x & y, [F.col(n).isNotNull() for n in names])
+
+    keyed_a, keyed_b = side_a.where(all_keys(key_names_a)), side_b.where(all_keys(key_names_b))
+    on = [F.col(x) == F.col(y) for x, y in zip(key_names_a, key_names_b)]
+    parts = [keyed_a.join(keyed_b, on, "inner")]
+
+    def unmatched(rows: DataFrame, other: DataFrame, names: list[str], other_names: list[str]) -> DataFrame:
+        # A left join to the other side's distinct keys, keeping rows with no
+        # hit: the same rows as an anti join, but the row side stays exactly
+        # the subtree of the inner join, so its shuffle is reused.
+        hits = other.select(*other_names).distinct().withColumn("__hit", F.lit(True))
+        cond = [F.col(x) == F.col(y) for x, y in zip(names, other_names)]
+        return rows.join(hits, cond, "left").where(F.col("__hit").isNull()).drop("__hit", *other_names)
+
+    if how in ("full", "left"):
+        parts.append(unmatched(keyed_a, keyed_b, key_names_a, key_names_b))
+        parts.append(side_a.where(~all_keys(key_names_a)))
+    if how in ("full", "right"):
+        parts.append(unmatched(keyed_b, keyed_a, key_names_b, key_names_a))
+        parts.append(side_b.where(~all_keys(key_names_b)))
+    joined = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
 
     status = (
         F.when(F.col("__in_a").isNotNull() & F.col("__in_b").isNotNull(), F.lit(BOTH))

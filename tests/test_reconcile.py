@@ -108,7 +108,8 @@ def test_many_requests_share_one_join(sides):
     out = reconcile_many_long(a, b, "id", "ref", jobs)
     assert out.count() == 16
     plan = out._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Join LeftOuter") == 1
+    # One matching join for every request, plus one unmatched-row join per side.
+    assert plan.count("Join Inner") == 1 and plan.count("Join LeftOuter") == 2
     assert {r["analysis_name"] for r in out.select("analysis_name").distinct().collect()} == {"uno", "dos"}
 
 

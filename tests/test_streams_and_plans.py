@@ -106,12 +106,28 @@ def plan_text(df):
 def test_reconciliation_plan_prunes_and_stays_in_the_jvm(spark):
     df = ledger.bank_reconciliation(spark, scale_dir("0.001"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Join LeftOuter") == 1 and plan.count("Join LeftAnti") == 1
+    assert plan.count("Join Inner") == 1 and plan.count("Join LeftOuter") == 2
+    assert "FullOuter" not in plan
     physical = plan_text(df)
     assert "memo" not in physical and "narrative" not in physical
     assert "ArrowEvalPython" not in physical and "BatchEvalPython" not in physical
 
 
+def test_reconciliation_shuffles_each_side_once(spark, scratch_dir):
+    d = scale_dir("0.01")
+    for t in ("ledger_entries", "bank_lines"):
+        read_table(spark, d, t).repartition(16).write.parquet(f"{scratch_dir}/{t}.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = ledger.bank_reconciliation(spark, scratch_dir)
+        df.collect()
+        final = plan_text(df)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The inner join and both unmatched-row joins read one shuffle per side.
+    assert final.count("ReusedExchange") == 2
+
+
 def test_jaro_winkler_is_the_only_python_step(spark):
     assert "ArrowEvalPython" in plan_text(ledger.method_fuzzy_jaro_winkler(spark, scale_dir("0.001")))
     assert "EvalPython" not in plan_text(ledger.method_fuzzy_levenshtein(spark, scale_dir("0.001")))
