@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tablerecon.operators import refine as R
-from tablerecon.operators.reconcile import BOTH, ONLY_B
+from tablerecon.operators.reconcile import BOTH, join_sides
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -70,25 +70,26 @@ def match_bank_stream(
     line_key: str = "entry_ref",
     ledger_key: str = "entry_id",
 ) -> DataFrame:
-    """Bank lines (a stream or one batch of it) left-joined to the ledger.
+    """Bank lines (a stream or one batch of it) matched to the ledger.
 
     One row per line and matching ledger row; a line with a NULL or unknown
     ref gives one ``only_b`` row. Only the key and amount of the ledger are
-    read. As a stream-static join, each micro-batch joins against the current
-    ledger snapshot; :func:`start_batch_matcher` is the form for a large
-    ledger, which filters the ledger by each batch's refs instead of
-    shuffling it.
+    read. The match is the reconciliation join (an inner join plus the lines
+    with no hit in the ledger's distinct keys), so a ledger key repeated on
+    many rows can be split across tasks. As a stream-static join, each
+    micro-batch joins against the current ledger snapshot;
+    :func:`start_batch_matcher` is the form for a large ledger, which filters
+    the ledger by each batch's refs instead of shuffling it.
     """
-    book = ledger.select(F.col(ledger_key).alias("__entry"), F.col("amount"), F.lit(True).alias("__in_a"))
-    joined = lines.join(book, lines[line_key] == book["__entry"], "left")
-    matched = F.col("__in_a").isNotNull()
-    return joined.select(
-        "line_id",
-        F.col(line_key).alias("entry_ref"),
-        F.when(matched, F.lit(BOTH)).otherwise(F.lit(ONLY_B)).alias("match_status"),
-        "amount",
-        "total",
-        F.when(matched, F.try_subtract(F.col("amount"), F.col("total"))).alias("amount_minus_total"),
+    j = join_sides(ledger, lines, ledger_key, line_key, ["amount"], ["line_id", "total"], how="right")
+    matched = F.col("match_status") == F.lit(BOTH)
+    return j.frame.select(
+        F.col(j.col_b["line_id"]).alias("line_id"),
+        F.col("__kb0").alias("entry_ref"),
+        "match_status",
+        F.col(j.col_a["amount"]).alias("amount"),
+        F.col(j.col_b["total"]).alias("total"),
+        F.when(matched, F.try_subtract(F.col(j.col_a["amount"]), F.col(j.col_b["total"]))).alias("amount_minus_total"),
     )
 
 
