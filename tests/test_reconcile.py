@@ -217,3 +217,37 @@ def test_split_payment_check_sums_lines_per_entry(spark, scratch_dir):
         3: (2, D("9.98"), D("0.02"), False),
         4: (2, None, None, None),
     }
+
+
+def test_hot_key_on_the_second_side_is_split(spark):
+    # One key holds a third of B's rows and only one row of A: the matching
+    # join must still spread it over several tasks.
+    a = spark.range(0, 3000, 1, 8).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    b = spark.range(0, 30000, 1, 8).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 3000).alias("r"),
+        F.col("id").alias("w"),
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8KB",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        out = reconcile(a, b, "k", "r", assign_strict(pair_by_position(["v"], ["w"]), ["math_sub"]))
+        rows = out.collect()
+        final = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert "skew=true" in final
+    hot_rows = b.filter("r = 7").count()
+    assert hot_rows > 10000
+    assert sum(1 for r in rows if r["match_status"] == "both" and r["join_key"] == 7) == hot_rows
+    b_keys = {7} | {i % 3000 for i in range(30000) if i % 3}
+    only_a = len(set(range(3000)) - b_keys)
+    statuses = [r["match_status"] for r in rows]
+    assert statuses.count("both") == 30000 and statuses.count("only_a") == only_a and len(rows) == 30000 + only_a
