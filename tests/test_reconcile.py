@@ -150,6 +150,7 @@ def test_bank_lines_without_entry_ages_unquoted_lines(spark, scratch_dir):
 
     from tablerecon.plans.ledger import bank_lines_without_entry
 
+    # Made-up ledger entries and bank lines, built for this test.
     ledger_rows = spark.createDataFrame(
         [(1, D("10.00")), (2, D("20.00")), (None, D("5.00"))], "entry_id bigint, amount decimal(18,2)")
     bank_rows = [
@@ -172,6 +173,7 @@ def test_late_ledger_arrivals_counts_each_entry_once(spark, scratch_dir):
 
     from tablerecon.plans.ledger import late_ledger_arrivals
 
+    # Made-up ledger entries, built for this test.
     posted = datetime(2026, 3, 31, 23, 0)
     rows = [
         (1, "GL-1", posted, posted + timedelta(days=20), D("10.00")),              # exactly 20 days: late
@@ -194,6 +196,7 @@ def test_split_payment_check_sums_lines_per_entry(spark, scratch_dir):
 
     from tablerecon.plans.ledger import split_payment_check
 
+    # Made-up ledger entries and bank lines, built for this test.
     ledger_rows = spark.createDataFrame(
         [(1, D("10.00")), (1, D("10.00")), (2, D("10.00")), (3, D("10.00")), (4, D("5.00")), (5, D("7.00"))],
         "entry_id bigint, amount decimal(18,2)")
