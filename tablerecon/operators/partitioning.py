@@ -10,6 +10,7 @@ are, so this adds no shuffle at scale.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame
 
 
@@ -18,7 +19,12 @@ def spread_coarse_input(df: DataFrame, min_partitions: int | None = None) -> Dat
     (default: the cluster's default parallelism) when it has fewer."""
     if df.isStreaming:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except (AttributeError, PySparkNotImplementedError):
+        # Spark Connect sessions expose no RDDs; leave the input as it is.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)

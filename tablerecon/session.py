@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: times carry no zone, adaptive execution
@@ -66,7 +67,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` has a shared folder to write to."""
     root = checkpoint_root(spark)
-    spark.sparkContext.setCheckpointDir(root + "/rdd")
+    try:
+        spark.sparkContext.setCheckpointDir(root + "/rdd")
+    except (AttributeError, PySparkNotImplementedError):
+        # Spark Connect has no SparkContext here; its server checkpoints to
+        # the folder named by spark.checkpoint.dir.
+        pass
     return root
 
 
