@@ -6,6 +6,12 @@ evaluation after a broadcast join, refinement). Such a coarse input is spread
 over as many partitions as the cluster has cores. Inputs that already scan
 in at least that many partitions, as any large table does, are left as they
 are, so this adds no shuffle at scale.
+
+Jobs apply it to tables as read, before the operators' projections (which
+Spark pushes below the repartition, so only the used columns move). Counting
+the partitions of a plan that already holds a shuffle would run that
+shuffle's map stage while the job is still being built, so operators never
+call it on their inputs.
 """
 
 from __future__ import annotations

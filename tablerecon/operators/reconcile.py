@@ -37,7 +37,6 @@ from pyspark.sql import types as T
 
 from tablerecon.functions.methods import apply_method
 from tablerecon.operators.pairing import Comparison
-from tablerecon.operators.partitioning import spread_coarse_input
 
 BOTH, ONLY_A, ONLY_B = "both", "only_a", "only_b"
 JOIN_TYPES = ("full", "inner", "left", "right")
@@ -113,16 +112,16 @@ def join_sides(
             return F.col(k)
         return F.col(k).try_cast(type_a[target])
 
-    side_a = spread_coarse_input(a.select(
+    side_a = a.select(
         *[F.col(k).alias(f"__ka{i}") for i, k in enumerate(ka)],
         *[F.col(c).alias(col_a[c]) for c in cols_a],
         F.lit(True).alias("__in_a"),
-    ))
-    side_b = spread_coarse_input(b.select(
+    )
+    side_b = b.select(
         *[b_key(k, t).alias(f"__kb{i}") for i, (k, t) in enumerate(zip(kb, ka))],
         *[F.col(c).alias(col_b[c]) for c in cols_b],
         F.lit(True).alias("__in_b"),
-    ))
+    )
     if how not in JOIN_TYPES:
         raise ValueError(f"join type must be one of {JOIN_TYPES}, not {how!r}")
     key_names_a = [f"__ka{i}" for i in range(len(ka))]

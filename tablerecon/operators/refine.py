@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from tablerecon.functions import text
 from tablerecon.functions.methods import NO_WORDS, YES_WORDS
-from tablerecon.operators.partitioning import spread_coarse_input
 
 KEY_PART, REQUIRED, ATTRIBUTE = "llave_humana", "requisito", "atributo"
 TEXT, NUMBER, YES_NO, LIST = "texto", "numero", "si_no", "lista"
@@ -290,7 +289,7 @@ def refine(
     ordered = output_order(kept, df.columns)
     refined = {s.property: refine_column(F.col(s.property), s, rules) for s in ordered}
 
-    stage = spread_coarse_input(df).select(
+    stage = df.select(
         *passthrough,
         *[refined[s.property].value.alias(s.property) for s in ordered],
         *[refined[s.property].failed.alias(f"__failed_{i}") for i, s in enumerate(ordered)],

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablerecon.functions.text import blank_to_null, camel_identifier
 from tablerecon.operators import refine as R
+from tablerecon.operators.partitioning import spread_coarse_input
 from tablerecon.sources.sinks import write_table
 from tablerecon.sources.tables import read_table
 from tablerecon.session import output_root
@@ -47,7 +48,8 @@ def refine_table(spark: SparkSession, data_dir: str, table: str, config: DataFra
     """Refine one raw table from its kept config rows (raises when none are kept)."""
     specs = R.table_config(config if config is not None else _config(spark, data_dir), table)
     R.check_gate(specs, table)
-    return R.refine(read_table(spark, data_dir, table), specs, table, passthrough=[ROW_ID])
+    raw = spread_coarse_input(read_table(spark, data_dir, table))
+    return R.refine(raw, specs, table, passthrough=[ROW_ID])
 
 
 def refine_raw_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -195,7 +197,7 @@ def refine_quarantine_invalid(spark: SparkSession, data_dir: str, out_dir: str |
     """
     root = out_dir or output_root(spark)
     specs = R.table_config(_config(spark, data_dir), INVENTORY)
-    raw = read_table(spark, data_dir, INVENTORY)
+    raw = spread_coarse_input(read_table(spark, data_dir, INVENTORY))
     valid = R.refine(raw, specs, INVENTORY, passthrough=[ROW_ID]).filter(F.col("is_valid"))
     write_table(valid, refined_path(root, INVENTORY) + "_valid")
     held = R.quarantine(raw, specs, INVENTORY, [ROW_ID, "loaded_at"], INVENTORY_RAW)

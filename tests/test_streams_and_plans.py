@@ -141,11 +141,32 @@ def test_refinement_has_no_shuffle_of_its_own(spark, scratch_dir):
     fine = spark.read.parquet(f"{scratch_dir}/fine")
     assert fine.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert "Exchange" not in plan_text(R.refine(fine, specs, "raw_inventory", ["load_seq"]))
-    # A single-file input is spread over the cores once, round-robin.
-    coarse = plan_text(R.refine(raw.coalesce(1), specs, "raw_inventory", ["load_seq"]))
+    # The operator never repartitions on its own, whatever its input.
+    assert "Exchange" not in plan_text(R.refine(raw.coalesce(1), specs, "raw_inventory", ["load_seq"]))
+    # The job spreads a table stored as one small file over the cores once, round-robin.
+    coarse = plan_text(stock.refine_table(spark, scale_dir("0.001"), "raw_inventory"))
     assert coarse.count("Exchange") == 1 and "RoundRobinPartitioning" in coarse
 
 
+def test_operators_do_not_run_their_inputs_while_planning(spark):
+    # An input with a shuffle of its own: planning a reconciliation over it
+    # must start no Spark job.
+    a = spark.range(0, 1000, 1, 4).groupBy((F.col("id") % 100).alias("k")).agg(F.count("*").alias("n"))
+    b = spark.range(0, 1000, 1, 4).select((F.col("id") % 150).alias("r"), F.col("id").alias("w"))
+    from tablerecon.operators.pairing import assign_strict, pair_by_position
+    from tablerecon.operators.reconcile import reconcile
+
+    sc = spark.sparkContext
+    sc.setJobGroup("planning-only", "jobs started while planning")
+    try:
+        out = reconcile(a, b, "k", "r", assign_strict(pair_by_position(["n"], ["w"]), ["math_sub"]))
+        started = sc.statusTracker().getJobIdsForGroup("planning-only")
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert started == []
+    assert out.count() == 1000  # each b row once; every a key has b rows
+
+
 def test_filters_reach_the_scan(spark):
     df = ledger.method_math_sub(spark, scale_dir("0.001"))
     plan = plan_text(df)
