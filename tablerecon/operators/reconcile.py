@@ -1,8 +1,9 @@
 """Keyed reconciliation of two tables.
 
 ``reconcile`` matches table A to table B on a key and applies one comparison
-method per column pair. It is one shuffle join plus one projection, however
-many pairs there are; only the keys and pair columns are read.
+method per column pair. Each side is shuffled once and every pair is
+evaluated in one projection, however many pairs there are; only the keys and
+pair columns are read.
 
 Plan shape. Rows with a NULL key part can never match, so they go straight
 to the output as unmatched rows without being shuffled. The keyed rows form
