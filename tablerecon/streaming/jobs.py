@@ -93,8 +93,9 @@ def match_bank_stream(
     )
 
 
-# Distinct refs of one micro-batch that may be broadcast to filter the ledger
-# (8 bytes each, so at most ~40 MB). A larger batch joins by shuffle instead.
+# Distinct refs of one micro-batch that may be broadcast to filter the ledger.
+# A 64-bit ref takes about 16 bytes in the broadcast hash table, so this caps
+# the broadcast near 80 MB. A batch with more refs joins by shuffle instead.
 MAX_BROADCAST_REFS = 5_000_000
 
 
