@@ -126,6 +126,24 @@ def test_reconciliation_shuffles_each_side_once(spark, scratch_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # The inner join and both unmatched-row joins read one shuffle per side.
     assert final.count("ReusedExchange") == 2
+    # Ledger rows with a NULL key reach the output without any shuffle: no
+    # exchange between their scan and the union above it.
+    lines = final.splitlines()
+    scan = next(i for i, line in enumerate(lines) if "isnull(entry_id" in line and "FileScan" in line)
+
+    def depth(line):
+        return len(line) - len(line.lstrip(" :+-*|"))
+
+    # Walk up to the union's branch (projection texts may span several lines).
+    ancestors, level = [], depth(lines[scan])
+    for line in reversed(lines[:scan]):
+        if depth(line) < level:
+            ancestors.append(line.strip())
+            level = depth(line)
+            if "Union" in line or level == 0:
+                break
+    assert any("Filter isnull(entry_id" in a for a in ancestors)
+    assert not any("Exchange" in a for a in ancestors)
 
 
 def test_jaro_winkler_is_the_only_python_step(spark):
