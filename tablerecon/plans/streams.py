@@ -19,6 +19,12 @@ from tablerecon.sources.tables import read_table, table_path
 from tablerecon.streaming.jobs import file_stream, refine_stream, start_batch_matcher, start_file_sink
 
 
+# New files taken per micro-batch: enough that a backlog runs in few batches,
+# few enough that one batch (and, for matching, its distinct refs) stays a
+# moderate job.
+FILES_PER_BATCH = 1000
+
+
 def _tag(*parts: str) -> str:
     return hashlib.sha1("|".join(p.rstrip("/") for p in parts).encode()).hexdigest()[:10]
 
@@ -50,7 +56,7 @@ def refine_stream_raw_inventory(
     data_dir: str,
     out_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Refine raw stock files as they arrive, into ``stream_refined_raw_inventory_*``.
 
@@ -69,7 +75,7 @@ def reconcile_stream_bank_lines(
     data_dir: str,
     out_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Match bank line files as they arrive against the ledger, appending to
     ``stream_bank_matches_*``: status and amount difference per line.
