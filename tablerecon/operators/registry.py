@@ -18,6 +18,7 @@ table.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -33,6 +34,7 @@ RESERVED_HEADER_COLUMNS = ("table_name", "sample_value", "last_seen_at", "is_cur
 KNOWN, NEW = "known", "new"
 LIVE_SCHEMA = "table_name string, source_column string, header string, ordinal int, sample_value string"
 MAX_LIVE_COLUMNS = 100_000
+_UNSET = object()
 
 
 def check_registry(registry: DataFrame, header_column: str) -> None:
@@ -64,18 +66,27 @@ def transpose_headers(spark: SparkSession, sources: Mapping[str, DataFrame], ide
     return spark.createDataFrame(rows, "table_name string, source_column string, header string, ordinal int")
 
 
-def sample_row(df: DataFrame, order_by: str | None = None) -> DataFrame:
+def smallest_key(df: DataFrame, order_by: str | None = None):
+    """The smallest value of ``order_by`` (default: the first column), or
+    None for an empty table: one column read, partial aggregation in every
+    task, one value back."""
+    key = order_by or df.columns[0]
+    return df.agg(F.min(key)).collect()[0][0]
+
+
+def sample_row(df: DataFrame, order_by: str | None = None, smallest=_UNSET) -> DataFrame:
     """One row of ``df`` with every column as text: the row with the smallest
     ``order_by`` value (default: the first column). An empty table gives one
     row of NULLs.
 
-    The smallest key is found first (one column read, partial aggregation in
-    every task); only rows holding it are then converted to text, and the
-    equality filter reaches the Parquet scan, which skips row groups whose
-    statistics exclude it.
+    The smallest key is found first (see :func:`smallest_key`, or pass it in);
+    only rows holding it are then converted to text, and the equality filter
+    reaches the Parquet scan, which skips row groups whose statistics exclude
+    it.
     """
     key = order_by or df.columns[0]
-    smallest = df.agg(F.min(key)).collect()[0][0]
+    if smallest is _UNSET:
+        smallest = smallest_key(df, key)
     as_text = F.struct(*[to_text(F.col(c)).alias(f"c{i}") for i, c in enumerate(df.columns)])
     if smallest is None:
         return df.limit(0).agg(F.first(as_text).alias("row"))
@@ -85,11 +96,25 @@ def sample_row(df: DataFrame, order_by: str | None = None) -> DataFrame:
     return holders.agg(F.min_by(as_text, F.to_json(as_text)).alias("row"))
 
 
+# Tables whose smallest key is looked up at the same time; each lookup is a
+# Spark job of its own, so small tables do not wait on each other.
+CONCURRENT_LOOKUPS = 8
+
+
 def sample_values(
     sources: Mapping[str, DataFrame],
     order_by: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Per table and column: ``sample_value``, taken from one row per table."""
+    """Per table and column: ``sample_value``, taken from one row per table.
+
+    The smallest key of every table is looked up concurrently (one job per
+    table, bounded by the number of tables); the sample rows themselves are
+    then read in one job, when the result is used.
+    """
+    keys = {table: (order_by or {}).get(table) for table in sources}
+    with ThreadPoolExecutor(max_workers=max(1, min(CONCURRENT_LOOKUPS, len(sources)))) as pool:
+        futures = {table: pool.submit(smallest_key, df, keys[table]) for table, df in sources.items()}
+        smallest = {table: f.result() for table, f in futures.items()}
     parts = []
     for table, df in sources.items():
         entries = [
@@ -97,7 +122,8 @@ def sample_values(
                      F.col("row").getField(f"c{i}").alias("sample_value"))
             for i, c in enumerate(df.columns)
         ]
-        parts.append(sample_row(df, (order_by or {}).get(table)).select(F.inline(F.array(*entries))))
+        row = sample_row(df, keys[table], smallest[table])
+        parts.append(row.select(F.inline(F.array(*entries))))
     return reduce(DataFrame.unionByName, parts)
 
 
