@@ -8,6 +8,7 @@ projection over the raw table, with no shuffle.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,23 +72,28 @@ def configured_column_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.configured_counts(_config(spark, data_dir))
 
 
+# Tables refined at the same time by refine_all_configured; each is a job of
+# its own, so a small table does not wait for a large one.
+CONCURRENT_TABLES = 4
+
+
 def refine_all_configured(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refine every table of the config that passes the gate, each written on
     its own, and report rows in, valid and invalid per table.
 
-    Tables that fail the gate are reported with NULL counts instead of being
-    refined; a failing table does not undo the tables already written.
+    Tables are refined concurrently (a few at a time). Tables that fail the
+    gate are reported with NULL counts instead of being refined; a failing
+    table does not undo the tables already written.
     """
     root = out_dir or output_root(spark)
     config = _config(spark, data_dir)
     counts = R.configured_counts(config).orderBy("table_name").collect()
-    report = []
-    for row in counts:
+
+    def run(row) -> tuple:
         table, kept = row["table_name"], row["configured_count"]
         if not row["gate_ok"]:
             log.warning("refinement gate closed for %s: no kept columns", table)
-            report.append((table, kept, None, None, None))
-            continue
+            return (table, kept, None, None, None)
         try:
             written = write_table(refine_table(spark, data_dir, table, config), refined_path(root, table))
             totals = written.agg(
@@ -95,10 +101,13 @@ def refine_all_configured(spark: SparkSession, data_dir: str, out_dir: str | Non
                 F.count_if("is_valid").alias("rows_valid"),
                 F.count_if(~F.col("is_valid")).alias("rows_invalid"),
             ).collect()[0]
-            report.append((table, kept, totals["rows_in"], totals["rows_valid"], totals["rows_invalid"]))
+            return (table, kept, totals["rows_in"], totals["rows_valid"], totals["rows_invalid"])
         except Exception:
             log.exception("refinement of %s failed", table)
-            report.append((table, kept, None, None, None))
+            return (table, kept, None, None, None)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(CONCURRENT_TABLES, len(counts)))) as pool:
+        report = list(pool.map(run, counts))
     return spark.createDataFrame(
         report, "table_name string, configured_count bigint, rows_in bigint, rows_valid bigint, rows_invalid bigint"
     )
