@@ -133,3 +133,29 @@ def test_ingest_config_defaults(spark):
     extra = rows["extra"]
     assert (extra["role"], extra["key_order"], extra["input_format"], extra["keep"], extra["cleaning_rule"]) == \
         ("atributo", 0, "texto", True, None)
+
+
+def test_refine_all_configured_reports_every_table(spark, scratch_dir):
+    from tablerecon.plans.stock import refine_all_configured
+
+    # Made-up config and raw loads, built for this test: one table refines,
+    # one keeps no column (gate closed), one has no raw table (fails).
+    config = spark.createDataFrame([
+        ("good", "code", "llave_humana", 1, "texto", "upper", None, None, True),
+        ("good", "qty", "requisito", 0, "numero", None, None, None, True),
+        ("closed", "code", "atributo", 0, "texto", None, None, None, False),
+        ("missing", "code", "llave_humana", 1, "texto", None, None, None, True),
+    ], R.CONFIG_SCHEMA)
+    config.write.parquet(f"{scratch_dir}/data/ingest_config.parquet")
+    spark.createDataFrame([(1, "a1", "3"), (2, "b2", "x"), (3, None, "4")],
+                          "load_seq bigint, code string, qty string").write.parquet(f"{scratch_dir}/data/good.parquet")
+    spark.createDataFrame([(1, "c")], "load_seq bigint, code string").write.parquet(f"{scratch_dir}/data/closed.parquet")
+    report = {r["table_name"]: r for r in refine_all_configured(spark, f"{scratch_dir}/data", f"{scratch_dir}/out").collect()}
+    assert set(report) == {"good", "closed", "missing"}
+    good = report["good"]
+    assert (good["configured_count"], good["rows_in"]) == (2, 3)
+    assert good["rows_valid"] + good["rows_invalid"] == 3 and good["rows_invalid"] >= 1
+    for name in ("closed", "missing"):
+        assert (report[name]["rows_in"], report[name]["rows_valid"], report[name]["rows_invalid"]) == (None, None, None)
+    assert report["closed"]["configured_count"] == 0 and report["missing"]["configured_count"] == 1
+    assert spark.read.parquet(f"{scratch_dir}/out/refined_good").count() == 3
