@@ -106,3 +106,17 @@ def test_snapshots_keep_the_previous_version_readable(spark, scratch_dir):
     assert latest_snapshot(spark, root).count() == 3
     write_snapshot(spark.range(5), root)
     assert latest_snapshot(spark, root).count() == 5
+
+
+def test_database_url_and_port_checks():
+    from tablerecon.sources.jdbc import check_port, postgres_url
+
+    # Made-up host and database names; nothing is contacted.
+    assert postgres_url("db.example", 5432, "finanzas") == "jdbc:postgresql://db.example:5432/finanzas"
+    assert check_port("6543") == 6543
+    for port in (0, 65536, -1):
+        with pytest.raises(ValueError):
+            check_port(port)
+    for host, database in (("", "x"), ("h", "")):
+        with pytest.raises(ValueError):
+            postgres_url(host, 5432, database)
