@@ -323,13 +323,17 @@ def bank_lines_without_entry(spark: SparkSession, data_dir: str, as_of: date = d
     entry_id), aged by value date in day buckets as of ``as_of``, with their
     count and total: the bank-side twin of :func:`unmatched_aging`.
 
-    Only the distinct ledger ids are shuffled against the lines (an anti join
-    whose line side adaptive execution can split when one ref is hot); every
-    bank row counts, as the statement delivered it.
+    Only the distinct ledger ids are shuffled against the lines that quote a
+    ref (an anti join whose line side adaptive execution can split when one
+    ref is hot); lines without a ref skip the shuffle. Every bank row counts,
+    as the statement delivered it.
     """
     ledger, bank = sides(spark, data_dir)
     ids = ledger.select(F.col(LEDGER_KEY).alias("__id")).where(F.col("__id").isNotNull()).distinct()
-    lonely = bank.join(ids, bank[BANK_KEY] == ids["__id"], "left_anti")
+    quoting = bank.where(F.col(BANK_KEY).isNotNull())
+    # Lines without a ref can never match, so they skip the shuffle.
+    lonely = quoting.join(ids, quoting[BANK_KEY] == ids["__id"], "left_anti") \
+        .unionByName(bank.where(F.col(BANK_KEY).isNull()))
     return lonely.groupBy(_age_bucket("value_at", as_of).alias("bucket")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("total").alias("amount_total"),
