@@ -3,6 +3,8 @@
 from decimal import Decimal as D
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablerecon.operators.pairing import (
@@ -254,3 +256,32 @@ def test_hot_key_on_the_second_side_is_split(spark):
     only_a = len(set(range(3000)) - b_keys)
     statuses = [r["match_status"] for r in rows]
     assert statuses.count("both") == 30000 and statuses.count("only_a") == only_a and len(rows) == 30000 + only_a
+
+
+def _brute_join(a_rows, b_rows, how):
+    a_keys = {k for k, _ in a_rows if k is not None}
+    out = []
+    for k, v in a_rows:
+        partners = [w for r, w in b_rows if k is not None and r == k]
+        out += [(k, "both", v, w) for w in partners]
+        if not partners and how in ("full", "left"):
+            out.append((k, "only_a", v, None))
+    if how in ("full", "right"):
+        out += [(r, "only_b", None, w) for r, w in b_rows if r is None or r not in a_keys]
+    return sorted(out, key=repr)
+
+
+keys = st.one_of(st.none(), st.integers(0, 4))
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(keys, st.integers(-5, 5)), max_size=12),
+       st.lists(st.tuples(keys, st.integers(-5, 5)), max_size=12),
+       st.sampled_from(["full", "inner", "left", "right"]))
+def test_reconcile_matches_a_brute_force_join(spark, a_rows, b_rows, how):
+    # NULL and repeated keys on both sides, every join type.
+    a = spark.createDataFrame(a_rows, "k int, v int")
+    b = spark.createDataFrame(b_rows, "r int, w int")
+    out = reconcile(a, b, "k", "r", assign_strict(pair_by_position(["v"], ["w"]), ["math_sub"]), how=how)
+    got = sorted(((r["join_key"], r["match_status"], r["p1_a"], r["p1_b"]) for r in out.collect()), key=repr)
+    assert got == _brute_join(a_rows, b_rows, how)
