@@ -1,11 +1,13 @@
 """Labels, identifiers and lists; work tables, previews and projections."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablerecon.functions.text import camel_identifier, camel_identifier_py, is_identifier, parse_list, split_list
 from tablerecon.operators.preview import preview, select_columns
-from tablerecon.operators.worktable import number_rows, work_table
+from tablerecon.operators.worktable import number_rows, order_column, work_table
 from tablerecon.sources.sinks import latest_snapshot, result_table_name, work_table_name, write_snapshot
 
 LABELS = [
@@ -120,3 +122,22 @@ def test_database_url_and_port_checks():
     for host, database in (("", "x"), ("h", "")):
         with pytest.raises(ValueError):
             postgres_url(host, 5432, database)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(-3, 3)), max_size=40), st.booleans())
+def test_numbering_matches_a_python_sort(spark, values, descending):
+    # Many ties and NULLs; the unique id makes the order total.
+    rows = list(enumerate(values))
+    df = spark.createDataFrame(rows, "id int, v int")
+    order = [order_column("v", "DESC" if descending else "ASC"), F.col("id").asc()]
+    got = {r["id"]: r["position"] for r in number_rows(df, order, partitions=4).collect()}
+
+    def sort_key(row):
+        i, v = row
+        if descending:
+            return (v is not None, -(v or 0), i)  # NULLs first, then largest
+        return (v is None, v or 0, i)  # smallest first, NULLs last
+
+    expected = {i: p for p, (i, _) in enumerate(sorted(rows, key=sort_key), start=1)}
+    assert got == expected
