@@ -285,3 +285,17 @@ def test_reconcile_matches_a_brute_force_join(spark, a_rows, b_rows, how):
     out = reconcile(a, b, "k", "r", assign_strict(pair_by_position(["v"], ["w"]), ["math_sub"]), how=how)
     got = sorted(((r["join_key"], r["match_status"], r["p1_a"], r["p1_b"]) for r in out.collect()), key=repr)
     assert got == _brute_join(a_rows, b_rows, how)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(keys, st.integers(-5, 5)), max_size=15),
+       st.lists(st.tuples(keys, st.integers(-5, 5)), max_size=15))
+def test_status_counts_match_the_brute_force_join(spark, a_rows, b_rows):
+    a = spark.createDataFrame(a_rows, "k int, v int")
+    b = spark.createDataFrame(b_rows, "r int, w int")
+    got = {(r["join_type"], r["match_status"]): r["rows"] for r in status_counts(a, b, "k", "r").collect()}
+    expected = {}
+    for how in ("full", "inner", "left", "right"):
+        for _, status, _, _ in _brute_join(a_rows, b_rows, how):
+            expected[(how, status)] = expected.get((how, status), 0) + 1
+    assert got == expected
