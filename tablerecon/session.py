@@ -6,6 +6,7 @@ that on a cluster they land in the shared folders the cluster names.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.errors import PySparkNotImplementedError
@@ -55,13 +56,19 @@ def output_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints: ``spark.checkpoint.dir`` of the session.
 
-    When the session names none, a ``_checkpoints`` folder under the output
-    root is used, which is shared whenever the warehouse is.
+    A session whose driver and executors are one process may leave it unset
+    and gets a new temporary folder. On a cluster the setting is required,
+    since executors can't read each other's local folders.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return _strip_slash(configured)
-    return output_root(spark) + "/_checkpoints"
+    master = spark.conf.get("spark.master", "")
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    own = tempfile.mkdtemp(prefix="tablerecon-checkpoints-")
+    spark.conf.set("spark.checkpoint.dir", own)
+    return own
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
