@@ -22,6 +22,8 @@ WEIGHTS = (3.0, 1.0, 2.0)
 SHARE, MOST = 1.5, 2.0
 #: Documents that one task balances together. What it can't settle goes on to the next round.
 GROUP = 1000
+#: The smallest documents of a group, left for last, since they can meet a total closely.
+HELD_BACK = 10
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -48,42 +50,45 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return weighed.select("source", "source_size", "n_docs", target.alias("target"))
 
 
+def _move(units: list[int], direction: tuple[float, ...], chance: list[float], draw: float) -> list[int]:
+    """Step along a direction, either way, until a unit is settled; returns the others.
+
+    The two ways are drawn so that no probability changes on average.
+    """
+    ahead = [((1 - chance[u]) if d > 0 else chance[u]) / abs(d) for u, d in zip(units, direction, strict=True) if d]
+    back = [(chance[u] if d > 0 else (1 - chance[u])) / abs(d) for u, d in zip(units, direction, strict=True) if d]
+    step = min(ahead) if draw * (min(ahead) + min(back)) < min(back) else -min(back)
+    for u, d in zip(units, direction, strict=True):
+        moved = chance[u] + step * d
+        chance[u] = 0.0 if moved < 1e-9 else 1.0 if moved > 1 - 1e-9 else moved
+    return [u for u in units if 0 < chance[u] < 1]
+
+
 def settle(chance: np.ndarray, size: np.ndarray, random: np.random.Generator, land: bool) -> np.ndarray:
     """Move probabilities to 0 or 1 by the cube method, in the given order.
 
     Three documents have one direction that keeps both the sum of their
-    probabilities and of the words they stand for. At most two stay between 0
-    and 1. With ``land`` these are settled too: first along the direction that
-    keeps the words, then to the nearer end.
+    probabilities and of the words they stand for. So at most two of them stay
+    between 0 and 1, beside the last ``HELD_BACK``, which aren't moved. With
+    ``land`` this small rest is settled too, by the choice among all whose
+    words, and then number, come nearest to what is expected of them.
     """
-    chance = chance.tolist()
-    size = size.tolist()
-    draws = iter(random.random(len(chance) + 2))
-
-    def move(units: list[int], direction: tuple[float, ...]) -> None:
-        steps = [((1 - chance[u]) / d if d > 0 else -chance[u] / d, chance[u] / d if d > 0 else (chance[u] - 1) / d) for u, d in zip(units, direction, strict=True) if d]
-        up, down = min(s[0] for s in steps), min(s[1] for s in steps)
-        step = up if next(draws) * (up + down) < down else -down
-        for u, d in zip(units, direction, strict=True):
-            moved = chance[u] + step * d
-            chance[u] = 0.0 if moved < 1e-9 else 1.0 if moved > 1 - 1e-9 else moved
-
+    chance, sizes = chance.tolist(), size.tolist()
+    draws = random.random(len(chance))
     active: list[int] = []
-    for unit in range(len(chance)):
+    for unit in range(len(chance) - HELD_BACK):
         if 0 < chance[unit] < 1:
             active.append(unit)
         if len(active) == 3:
-            a, b, c = (size[u] for u in active)
-            move(active, (float(c - b), float(a - c), float(b - a)) if not a == b == c else (1.0, -1.0, 0.0))
-            active = [u for u in active if 0 < chance[u] < 1]
-    if land and len(active) == 2:
-        a, b = (size[u] for u in active)
-        move(active, (float(b), -float(a)) if a and b else (1.0, -1.0))
-        active = [u for u in active if 0 < chance[u] < 1]
+            a, b, c = (sizes[u] for u in active)
+            active = _move(active, (float(c - b), float(a - c), float(b - a)) if not a == b == c else (1.0, -1.0, 0.0), chance, draws[unit])
+    settled = np.array(chance)
     if land:
-        for u in active:
-            chance[u] = float(chance[u] >= 0.5)
-    return np.array(chance)
+        rest = np.flatnonzero((settled > 0) & (settled < 1))
+        choices = (np.arange(1 << len(rest))[:, None] >> np.arange(len(rest))) & 1
+        words, number = np.abs((choices - settled[rest]) @ size[rest]), np.abs((choices - settled[rest]).sum(1))
+        settled[rest] = choices[np.lexsort([number, np.round(words, 6)])[0]]
+    return settled
 
 
 def mix(documents: DataFrame, seed: int = 11) -> DataFrame:
@@ -101,7 +106,7 @@ def mix(documents: DataFrame, seed: int = 11) -> DataFrame:
     targets = written(source_targets(units))
     rounds, largest = 1, targets.agg(F.max("n_docs")).first()[0] or 0
     while largest > GROUP:
-        rounds, largest = rounds + 1, 2 * -(-largest // GROUP)
+        rounds, largest = rounds + 1, (HELD_BACK + 2) * -(-largest // GROUP)
 
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     units = units.groupBy("doc_id", "source", "size").agg(F.count("*").alias("rows")).withColumnRenamed("source", "from")
@@ -126,7 +131,7 @@ def mix(documents: DataFrame, seed: int = 11) -> DataFrame:
             return (done.union(settled) if done is not None else settled).drop("rows", "groups", "chance")
         settled = written(settled)
         done = settled.where("chance = 0") if done is None else done.union(settled.where("chance = 0"))
-        units = settled.where("chance > 0").withColumn("groups", F.ceil(F.col("groups") * 2 / GROUP))
+        units = settled.where("chance > 0").withColumn("groups", F.ceil(F.col("groups") * (HELD_BACK + 2) / GROUP))
 
 
 def take(documents: DataFrame, mixed: DataFrame, size) -> DataFrame:

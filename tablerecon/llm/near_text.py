@@ -27,7 +27,7 @@ BANDS, PICKS = 16, 4
 #: Words are counted by hash, so that the counts have a fixed size.
 BUCKETS = 1 << 18
 #: Rows of the table of random numbers, which runs read by their hash.
-DRAWS = 1 << 14
+DRAWS = 1 << 12
 
 
 def word_rarity(documents: DataFrame) -> np.ndarray:
@@ -76,32 +76,41 @@ def weighted_runs(words: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np
     return hashes, times.astype(np.float32) * (rare[first] / run)
 
 
-def draws() -> np.ndarray:
+def draws() -> list[np.ndarray]:
     """Random numbers for each row and pick: 1/r, beta, ln c + r (beta - 1) and r.
 
     r and c follow a Gamma(2, 1) and beta a uniform distribution, as the
-    sampling asks for.
+    sampling asks for. Runs of one row share them, which keeps the picks
+    consistent between texts.
     """
     random = np.random.default_rng(20)
     shape = (DRAWS, BANDS * PICKS)
     r, c, beta = random.gamma(2, 1, shape) + 1e-6, random.gamma(2, 1, shape), random.random(shape)
-    return np.stack([1 / r, beta, np.log(c) + r * (beta - 1), r], axis=1).astype(np.float32)
+    return [x.astype(np.float32) for x in (1 / r, beta, np.log(c) + r * (beta - 1), r)]
 
 
-def bands(hashes: np.ndarray, weights: np.ndarray, table: np.ndarray) -> np.ndarray:
+def bands(hashes: np.ndarray, weights: np.ndarray, table: list[np.ndarray]) -> np.ndarray:
     """One 64-bit key per band from the picks of a text with at least one run."""
-    least = np.full(table.shape[2], np.inf, np.float32)
-    picked = np.zeros(table.shape[2], np.uint64)
-    for start in range(0, len(hashes), 2048):
-        some, log_weight = hashes[start : start + 2048], np.log(weights[start : start + 2048])
-        drawn = table[(some >> np.uint64(20)) & np.uint64(DRAWS - 1)]
-        level = np.floor(log_weight[:, None] * drawn[:, 0] + drawn[:, 1])
-        value = drawn[:, 2] - drawn[:, 3] * level
+    scale, shift, start_value, r = table
+    picks = np.arange(BANDS * PICKS)
+    least = np.full(len(picks), np.inf, np.float32)
+    picked = np.zeros(len(picks), np.uint64)
+    log_weights = np.log(weights)[:, None]
+    rows = ((hashes >> np.uint64(20)) & np.uint64(DRAWS - 1)).astype(np.int64)
+    for at in range(0, len(hashes), 1024):
+        here = slice(at, at + 1024)
+        level = scale[rows[here]]
+        level *= log_weights[here]
+        level += shift[rows[here]]
+        np.floor(level, out=level)
+        value = r[rows[here]]
+        value *= level
+        np.subtract(start_value[rows[here]], value, out=value)
         best = value.argmin(0)
-        at = np.arange(len(best))
-        better = value[best, at] < least
-        least = np.where(better, value[best, at], least)
-        picked = np.where(better, some[best] ^ (level[best, at].astype(np.int64).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)), picked)
+        better = value[best, picks] < least
+        least = np.where(better, value[best, picks], least)
+        levels = level[best, picks].astype(np.int64).astype(np.uint64)
+        picked = np.where(better, hashes[here][best] ^ (levels * np.uint64(0xD6E8FEB86659FD93)), picked)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for pick in picked.reshape(BANDS, PICKS).T:
         keys = (keys ^ pick) * np.uint64(0x9E3779B97F4A7C15)

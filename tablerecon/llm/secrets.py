@@ -62,7 +62,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     # The first piece of each document stands for the document itself.
     itself = F.array(F.struct(*(F.lit(x) for x in (ITSELF, 0, 0, 0, 0)))).cast(piece)
     pieces = F.concat(itself, *(F.coalesce(p, F.array().cast(piece)) for p in [*strong, *weak]))
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64(text).alias("text_hash"), F.inline(pieces))
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64(text).alias("text_hash"), pieces.alias("pieces"))
+    rows = rows.select("row", "doc_id", "text_hash", F.inline("pieces"))
 
     end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("row", "kind").orderBy("number"))
     placed = rows.withColumn("end", end.cast("int")).withColumn("start", F.col("end") - F.col("size"))
