@@ -22,7 +22,8 @@ WEIGHTS = (3.0, 1.0, 2.0)
 SHARE, MOST = 1.5, 2.0
 #: Documents that one task balances together. What it can't settle goes on to the next round.
 GROUP = 1000
-#: The smallest documents of a group, left for last, since they can meet a total closely.
+#: Documents of a group, from the largest to the smallest, that are left for
+#: last. Some choice of them meets almost any total.
 HELD_BACK = 10
 
 
@@ -69,15 +70,16 @@ def settle(chance: np.ndarray, size: np.ndarray, random: np.random.Generator, la
 
     Three documents have one direction that keeps both the sum of their
     probabilities and of the words they stand for. So at most two of them stay
-    between 0 and 1, beside the last ``HELD_BACK``, which aren't moved. With
-    ``land`` this small rest is settled too, by the choice among all whose
-    words, and then number, come nearest to what is expected of them.
+    between 0 and 1, beside ``HELD_BACK`` that aren't moved. With ``land`` this
+    small rest is settled too, by the choice among all whose words, and then
+    number, come nearest to what is expected of them.
     """
     chance, sizes = chance.tolist(), size.tolist()
     draws = random.random(len(chance))
     active: list[int] = []
-    for unit in range(len(chance) - HELD_BACK):
-        if 0 < chance[unit] < 1:
+    held = set(np.linspace(0, len(chance) - 1, HELD_BACK).astype(int).tolist())
+    for unit in range(len(chance)):
+        if 0 < chance[unit] < 1 and unit not in held:
             active.append(unit)
         if len(active) == 3:
             a, b, c = (sizes[u] for u in active)
@@ -102,7 +104,7 @@ def mix(documents: DataFrame, seed: int = 11) -> DataFrame:
     the same copies. Sources of any size are balanced in groups of ``GROUP``
     documents, whose unsettled probabilities are grouped again, round by round.
     """
-    units = documents.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"))
+    units = written(documents.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size")))
     targets = written(source_targets(units))
     rounds, largest = 1, targets.agg(F.max("n_docs")).first()[0] or 0
     while largest > GROUP:
