@@ -16,7 +16,7 @@ VERSION = "WARC/1.1\r\n"
 PAGES_PER_FILE = 2000
 #: Bytes in a range of the lowest level, ranges joined in each next level, and
 #: the top level, which holds a whole file.
-RANGE, FAN_OUT, TOP = 1 << 16, 16, 6
+RANGE, FAN_OUT, TOP = 1 << 18, 256, 3
 
 
 def page_records(pages: DataFrame, date: str = "2025-01-01T00:00:00Z") -> DataFrame:
@@ -60,8 +60,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _joined(hashes: Column) -> Column:
-    """The hash of child hashes in order of their places."""
-    return F.sha2(F.array_join(F.transform(F.sort_array(F.collect_list(hashes)), lambda x: x["hash"]), ""), 256)
+    """The hash of children's places and hashes, in order."""
+    return F.sha2(F.array_join(F.transform(F.sort_array(F.collect_list(hashes)), lambda x: F.concat_ws(":", x["node"], x["hash"])), ","), 256)
 
 
 def fixity_tree(records: DataFrame, path: str | None = None) -> str:

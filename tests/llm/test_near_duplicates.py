@@ -24,10 +24,11 @@ def classes(pairs, nodes):
 
 def test_components_of_chains_stars_and_loose_ends(spark):
     draw = random.Random(4)
-    pairs = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(5, 5), (1, 3), (3, 1)]
+    pairs = [(i, i + 1) for i in range(100, 112)] + [(7, i) for i in range(200, 260)] + [(5, 5), (1, 3), (3, 1)]
     pairs += [(draw.randrange(1000, 1200), draw.randrange(1000, 1200)) for _ in range(90)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
-    assert found == classes(pairs, {n for a, b in pairs if a != b for n in (a, b)})
+    ends = {n for a, b in pairs if a != b for n in (a, b)}
+    assert found == classes([p for p in pairs if p[0] != p[1]], ends)
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 

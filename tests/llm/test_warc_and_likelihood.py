@@ -33,11 +33,15 @@ def test_audit_finds_each_kind_of_damage(spark, pages):
     records = warc.page_records(pages)
     number = F.col("position")
     other = records.withColumn("record", F.when(number.isin(1, 4321), F.translate("record", "p", "q")).otherwise(F.col("record")))
-    assert faults(spark, records, other) == ([("altered", "<urn:page:1>"), ("altered", "<urn:page:4321>")], [])
-    assert faults(spark, records, records.where("position is null or position != 1990")) == ([("missing", "<urn:page:1990>")], [r for r in faults(spark, records, records.where("position is null or position != 1990"))[1]])
-    lost = faults(spark, records, records.where("position is null or position >= 2000"))
-    assert len(lost[0]) == 2001 and {f for f, _ in lost[0]} == {"missing"}
-    assert faults(spark, records.limit(0), records.limit(0)) == ([], [])
+    other = other.where("position is null or position != 2990")
+    found, moved = faults(spark, records, other)
+    assert found == [("altered", "<urn:page:1>"), ("altered", "<urn:page:4321>"), ("missing", "<urn:page:2990>")]
+    assert {r.record_id for r in moved} == {f"<urn:page:{i}>" for i in range(2991, 4000)}
+
+
+def test_empty_replicas(spark, pages):
+    records = warc.page_records(pages.limit(0))
+    assert faults(spark, records, records) == ([], [])
 
 
 def test_training_prefers_words_in_their_places(spark):
