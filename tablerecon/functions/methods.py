@@ -56,7 +56,6 @@ class Method:
     family: str
     fn: Callable[..., Column]
     options: dict[str, Any] = field(default_factory=dict)
-    description: str = ""
 
 
 def _family_of(dtype: T.DataType) -> str:
@@ -265,29 +264,29 @@ def boolean_logic(a: Column, b: Column, op: str = "AND") -> Column:
 METHODS: dict[str, Method] = {
     m.id: m
     for m in (
-        Method("DIFERENCIA", NUMERIC, diferencia, description="Legacy difference, b - a"),
-        Method("IGUALDAD", ANY, strict_equal, description="Legacy equality, a == b"),
-        Method("math_add", NUMERIC, math_add, description="a + b"),
-        Method("math_sub", NUMERIC, math_sub, description="a - b"),
-        Method("math_diff_abs", NUMERIC, math_diff_abs, description="|a - b|"),
-        Method("math_diff_pct", NUMERIC, math_diff_pct, description="Percentage difference"),
-        Method("math_tolerance", NUMERIC, math_tolerance, {"tolerance": 0}, "Error margin"),
-        Method("math_ratio", NUMERIC, math_ratio, description="a / b"),
-        Method("strict_equal", ANY, strict_equal, description="Exact equality"),
-        Method("normalized_equal", TEXT, normalized_equal, description="Trim and lowercase equality"),
-        Method("fuzzy_levenshtein", TEXT, fuzzy_levenshtein, description="Levenshtein similarity"),
-        Method("fuzzy_jaro_winkler", TEXT, fuzzy_jaro_winkler, description="Jaro-Winkler similarity"),
-        Method("contains_check", TEXT, contains_check, description="Substring containment"),
-        Method("regex_match", TEXT, regex_match, {"pattern": None}, "Regex validation"),
-        Method("date_diff_seconds", DATE, date_diff_seconds, description="Difference in seconds"),
-        Method("date_diff_days", DATE, date_diff_days, description="Difference in days"),
-        Method("date_equal", DATE, date_equal, description="Same calendar day"),
-        Method("date_tolerance", DATE, date_tolerance, {"tolerance": 0}, "Margin in seconds"),
-        Method("array_intersection", ARRAY, array_intersection, description="Common elements"),
-        Method("array_difference", ARRAY, array_difference, {"mode": "symmetric"}, "Non-common elements"),
-        Method("array_jaccard", ARRAY, array_jaccard, description="Jaccard index"),
-        Method("null_check", ANY, null_check, description="Detect nulls"),
-        Method("boolean_logic", BOOLEAN, boolean_logic, {"op": "AND"}, "AND / OR / XOR"),
+        Method("DIFERENCIA", NUMERIC, diferencia),
+        Method("IGUALDAD", ANY, strict_equal),
+        Method("math_add", NUMERIC, math_add),
+        Method("math_sub", NUMERIC, math_sub),
+        Method("math_diff_abs", NUMERIC, math_diff_abs),
+        Method("math_diff_pct", NUMERIC, math_diff_pct),
+        Method("math_tolerance", NUMERIC, math_tolerance, {"tolerance": 0}),
+        Method("math_ratio", NUMERIC, math_ratio),
+        Method("strict_equal", ANY, strict_equal),
+        Method("normalized_equal", TEXT, normalized_equal),
+        Method("fuzzy_levenshtein", TEXT, fuzzy_levenshtein),
+        Method("fuzzy_jaro_winkler", TEXT, fuzzy_jaro_winkler),
+        Method("contains_check", TEXT, contains_check),
+        Method("regex_match", TEXT, regex_match, {"pattern": None}),
+        Method("date_diff_seconds", DATE, date_diff_seconds),
+        Method("date_diff_days", DATE, date_diff_days),
+        Method("date_equal", DATE, date_equal),
+        Method("date_tolerance", DATE, date_tolerance, {"tolerance": 0}),
+        Method("array_intersection", ARRAY, array_intersection),
+        Method("array_difference", ARRAY, array_difference, {"mode": "symmetric"}),
+        Method("array_jaccard", ARRAY, array_jaccard),
+        Method("null_check", ANY, null_check),
+        Method("boolean_logic", BOOLEAN, boolean_logic, {"op": "AND"}),
     )
 }
 

@@ -86,6 +86,21 @@ class _Joined:
     type_b: dict[str, T.DataType]
 
 
+def comparable_key(key: Column, own: T.DataType, other: T.DataType) -> Column:
+    """A key in the type in which it is matched with a key of type ``other``.
+
+    Numbers meet as decimals, anything else as text, so 7 equals 7.00 and '7'
+    but not 7.5 or 'abc'. A number that the decimal can't hold exactly gives
+    NULL, which matches nothing.
+    """
+    if own == other:
+        return key
+    if isinstance(own, T.NumericType) and isinstance(other, T.NumericType):
+        exact = key.try_cast(T.DecimalType(38, 18))
+        return F.when(exact.try_cast(own) == key, exact)
+    return key.cast("string")
+
+
 def join_sides(
     a: DataFrame,
     b: DataFrame,
@@ -98,7 +113,8 @@ def join_sides(
     """Join the pruned sides and add ``match_status``.
 
     Internal column names keep the two sides apart: ``__ka{i}``/``__kb{i}``
-    for keys and ``__a{j}``/``__b{j}`` for carried columns.
+    for keys and ``__a{j}``/``__b{j}`` for carried columns. Keys whose types
+    differ are matched by :func:`comparable_key` and returned as text.
     """
     ka, kb = _as_list(key_a), _as_list(key_b)
     type_a = {f.name: f.dataType for f in a.schema.fields}
@@ -108,25 +124,22 @@ def join_sides(
     col_a = {c: f"__a{j}" for j, c in enumerate(cols_a)}
     col_b = {c: f"__b{j}" for j, c in enumerate(cols_b)}
 
-    def b_key(k: str, target: str) -> Column:
-        if type_b[k] == type_a[target]:
-            return F.col(k)
-        return F.col(k).try_cast(type_a[target])
-
-    side_a = a.select(
-        *[F.col(k).alias(f"__ka{i}") for i, k in enumerate(ka)],
-        *[F.col(c).alias(col_a[c]) for c in cols_a],
-        F.lit(True).alias("__in_a"),
-    )
-    side_b = b.select(
-        *[b_key(k, t).alias(f"__kb{i}") for i, (k, t) in enumerate(zip(kb, ka))],
-        *[F.col(c).alias(col_b[c]) for c in cols_b],
-        F.lit(True).alias("__in_b"),
-    )
+    def side(df: DataFrame, name: str, keys: list[str], own: dict, others: list, carried: dict[str, str]) -> DataFrame:
+        columns = []
+        for i, (k, other) in enumerate(zip(keys, others)):
+            same = own[k] == other
+            columns.append((F.col(k) if same else F.col(k).cast("string")).alias(f"__k{name}{i}"))
+            if not same:
+                columns.append(comparable_key(F.col(k), own[k], other).alias(f"__m{name}{i}"))
+        return df.select(*columns, *[F.col(c).alias(n) for c, n in carried.items()], F.lit(True).alias(f"__in_{name}"))
+
+    side_a = side(a, "a", ka, type_a, [type_b[k] for k in kb], col_a)
+    side_b = side(b, "b", kb, type_b, [type_a[k] for k in ka], col_b)
     if how not in JOIN_TYPES:
         raise ValueError(f"join type must be one of {JOIN_TYPES}, not {how!r}")
-    key_names_a = [f"__ka{i}" for i in range(len(ka))]
-    key_names_b = [f"__kb{i}" for i in range(len(ka))]
+    differ = [type_a[x] != type_b[y] for x, y in zip(ka, kb)]
+    key_names_a = [f"__ma{i}" if d else f"__ka{i}" for i, d in enumerate(differ)]
+    key_names_b = [f"__mb{i}" if d else f"__kb{i}" for i, d in enumerate(differ)]
 
     def all_keys(names: list[str]) -> Column:
         return reduce(lambda x, y: x & y, [F.col(n).isNotNull() for n in names])
@@ -150,6 +163,7 @@ def join_sides(
         parts.append(unmatched(keyed_b, keyed_a, key_names_b, key_names_a))
         parts.append(side_b.where(~all_keys(key_names_b)))
     joined = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
+    joined = joined.drop(*[f"__m{name}{i}" for name in "ab" for i in range(len(ka))])
 
     status = (
         F.when(F.col("__in_a").isNotNull() & F.col("__in_b").isNotNull(), F.lit(BOTH))
@@ -269,8 +283,9 @@ def status_counts(
     combine), so a hot key costs one row, and no row pair is ever produced.
     """
     ka, kb = _as_list(key_a), _as_list(key_b)
-    ca = a.groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(ka)]).agg(F.count(F.lit(1)).alias("n_a"))
-    cb = b.groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(kb)]).agg(F.count(F.lit(1)).alias("n_b"))
+    pairs = [(x, a.schema[x].dataType, y, b.schema[y].dataType) for x, y in zip(ka, kb)]
+    ca = a.groupBy(*[comparable_key(F.col(x), s, t).alias(f"__k{i}") for i, (x, s, _, t) in enumerate(pairs)]).agg(F.count(F.lit(1)).alias("n_a"))
+    cb = b.groupBy(*[comparable_key(F.col(y), t, s).alias(f"__k{i}") for i, (_, s, y, t) in enumerate(pairs)]).agg(F.count(F.lit(1)).alias("n_b"))
     # NULL keys group together above but must not match: the join on equal
     # keys leaves them unmatched on both sides.
     on = [ca[f"__k{i}"] == cb[f"__k{i}"] for i in range(len(ka))]

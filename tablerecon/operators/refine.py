@@ -35,10 +35,6 @@ CONFIG_SCHEMA = (
 )
 CONFIG_DEFAULTS = {"role": ATTRIBUTE, "key_order": 0, "input_format": TEXT, "keep": True}
 
-# A config has one row per column of one table; more rows than this means the
-# wrong table was passed as config.
-MAX_CONFIG_ROWS = 10_000
-
 
 # --- cleaning rules -------------------------------------------------------------
 
@@ -208,9 +204,7 @@ def human_key(parts: Sequence[Column]) -> Column:
 
 def table_config(config: DataFrame, table: str) -> list[ColumnSpec]:
     """The config rows of one table, as specs (in stored order)."""
-    rows = config.filter(F.col("table_name") == F.lit(table)).limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"more than {MAX_CONFIG_ROWS} config rows for {table!r}")
+    rows = config.filter(F.col("table_name") == F.lit(table)).collect()
     return [ColumnSpec.from_row(r.asDict()) for r in rows]
 
 

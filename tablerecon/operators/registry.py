@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerecon.functions.text import name_is_identifier, to_text
+from tablerecon.scratch import written
 
 KEY = ("table_name", "source_column")
 REQUIRED_COLUMNS = ("table_name", "source_column", "sample_value", "last_seen_at", "is_current")
@@ -33,7 +34,6 @@ REQUIRED_COLUMNS = ("table_name", "source_column", "sample_value", "last_seen_at
 RESERVED_HEADER_COLUMNS = ("table_name", "sample_value", "last_seen_at", "is_current")
 KNOWN, NEW = "known", "new"
 LIVE_SCHEMA = "table_name string, source_column string, header string, ordinal int, sample_value string"
-MAX_LIVE_COLUMNS = 100_000
 _UNSET = object()
 
 
@@ -262,12 +262,8 @@ def sync_registry(
     check_sources(sources)
     spark = registry.sparkSession
     tables = list(sources)
-    # One row per source column, so bounded by the schemas, not the data.
-    # Bringing it to the driver once keeps the scans behind the samples from
-    # running again for the summary.
-    live_rows = live_columns(spark, sources, order_by).limit(MAX_LIVE_COLUMNS + 1).collect()
-    if len(live_rows) > MAX_LIVE_COLUMNS:
-        raise ValueError(f"more than {MAX_LIVE_COLUMNS} source columns in one sync")
-    live = spark.createDataFrame(live_rows, LIVE_SCHEMA)
+    # Written once, so that the scans behind the samples don't run again for
+    # the summary.
+    live = written(live_columns(spark, sources, order_by))
     merged = _merge(registry, live, tables, header_column, seen_at, deprecate=True)
     return SyncResult(merged.select(*registry.columns), drift_summary(merged, tables))

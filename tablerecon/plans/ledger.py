@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerecon.functions.methods import math_tolerance
+from tablerecon.functions.text import strip
 from tablerecon.operators.pairing import (
     SOURCE_USER,
     Comparison,
@@ -29,7 +30,6 @@ from tablerecon.operators.pairing import (
     pair_by_mapping,
     pair_by_position,
 )
-from tablerecon.operators.partitioning import spread_coarse_input
 from tablerecon.operators.reconcile import BOTH, ONLY_A, join_sides, reconcile, status_counts
 from tablerecon.sources.sinks import save_result
 from tablerecon.sources.tables import read_table
@@ -45,14 +45,9 @@ ONE_DAY_SECONDS = 86400
 REFERENCE_PATTERN = "^(FAC|NC)-20[0-9]{2}-"
 
 
-def sides(spark: SparkSession, data_dir: str, spread: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The ledger and the bank lines; with ``spread``, a table stored in fewer
-    pieces than the cluster has cores is spread over them first (for jobs
-    whose row-by-row comparisons are the heavy part)."""
-    ledger, bank = read_table(spark, data_dir, LEDGER), read_table(spark, data_dir, BANK)
-    if spread:
-        return spread_coarse_input(ledger), spread_coarse_input(bank)
-    return ledger, bank
+def sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The ledger and the bank lines."""
+    return read_table(spark, data_dir, LEDGER), read_table(spark, data_dir, BANK)
 
 
 def matched_pairs(
@@ -70,7 +65,7 @@ def matched_pairs(
     Columns: the A-side id, the B-side id, ``a``, ``b`` (unless ``show_b`` is
     false) and ``result``.
     """
-    ledger, bank = sides(spark, data_dir, spread=True)
+    ledger, bank = sides(spark, data_dir)
     if bank_is_a:
         a, b, ka, kb, ida, idb = bank, ledger, BANK_KEY, LEDGER_KEY, BANK_ID, LEDGER_ID
     else:
@@ -200,7 +195,7 @@ def bank_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     subtraction, currencies by normalized equality, counterparty against payee
     by Levenshtein similarity. Keys, columns and methods are checked before
     any data is read."""
-    ledger, bank = sides(spark, data_dir, spread=True)
+    ledger, bank = sides(spark, data_dir)
     return reconcile(ledger, bank, LEDGER_KEY, BANK_KEY, _bank_comparisons())
 
 
@@ -215,7 +210,7 @@ def reconcile_ledger_bank(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def reconcile_long_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bank reconciliation with one text row per joined row and pair."""
-    ledger, bank = sides(spark, data_dir, spread=True)
+    ledger, bank = sides(spark, data_dir)
     pairs = pair_by_position(["amount", "currency", "posted_at"], ["total", "currency", "value_at"])
     comparisons = assign_strict(pairs, ["math_sub", "normalized_equal", "date_diff_days"])
     return reconcile(ledger, bank, LEDGER_KEY, BANK_KEY, comparisons, layout="long", analysis_name=BANK_ANALYSIS)
@@ -224,7 +219,7 @@ def reconcile_long_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_by_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs from an explicit mapping; a blank target skips its entry, and the
     pair without an assigned method falls back to strict equality."""
-    ledger, bank = sides(spark, data_dir, spread=True)
+    ledger, bank = sides(spark, data_dir)
     pairs = pair_by_mapping([("counterparty", "payee"), ("reference", ""), ("currency", "currency")])
     comparisons = assign_by_label(pairs, [("COUNTERPARTY / PAYEE", "normalized_equal")])
     return reconcile(ledger, bank, LEDGER_KEY, BANK_KEY, comparisons)
@@ -232,14 +227,14 @@ def reconcile_by_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two column lists zipped by position (the longer is cut), one global method."""
-    ledger, bank = sides(spark, data_dir, spread=True)
+    ledger, bank = sides(spark, data_dir)
     pairs = pair_by_position(["amount", "currency", "counterparty", "tags"], ["total", "currency"])
     return reconcile(ledger, bank, LEDGER_KEY, BANK_KEY, assign_global(pairs, "null_check"))
 
 
 def reconcile_default_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount against total with no method named: the default, subtraction."""
-    ledger, bank = sides(spark, data_dir, spread=True)
+    ledger, bank = sides(spark, data_dir)
     pairs = pair_by_position(["amount"], ["total"])
     return reconcile(ledger, bank, LEDGER_KEY, BANK_KEY, assign_global(pairs))
 
@@ -247,7 +242,7 @@ def reconcile_default_method(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_method_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Methods assigned by pair label in order: the last assignment wins,
     unknown labels are ignored, unassigned pairs use strict equality."""
-    ledger, bank = sides(spark, data_dir, spread=True)
+    ledger, bank = sides(spark, data_dir)
     pairs = pair_by_position(["amount", "counterparty"], ["total", "payee"])
     comparisons = assign_by_label(
         pairs,
@@ -259,7 +254,7 @@ def reconcile_method_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_method_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """An ordered method list with options; pair i takes method i and the last
     method repeats for the remaining pairs."""
-    ledger, bank = sides(spark, data_dir, spread=True)
+    ledger, bank = sides(spark, data_dir)
     pairs = pair_by_position(["amount", "posted_at", "loaded_at"], ["total", "value_at", "value_at"])
     comparisons = assign_by_list(
         pairs,
@@ -278,7 +273,7 @@ def reconcile_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exceptions_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ledger account: matched rows, matched rows whose amounts are missing
     or differ by more than 1.00, and ledger rows no bank line matches."""
-    ledger, bank = sides(spark, data_dir, spread=True)
+    ledger, bank = sides(spark, data_dir)
     j = join_sides(ledger, bank, LEDGER_KEY, BANK_KEY, ["account_code", "amount"], ["total"], how="left")
     amount, total = F.col(j.col_a["amount"]), F.col(j.col_b["total"])
     both = F.col("match_status") == F.lit(BOTH)
@@ -378,13 +373,15 @@ def split_payment_check(spark: SparkSession, data_dir: str, tolerance: Decimal =
     Line by line such entries show as amount mismatches; summed they do not.
     Lines are reduced to one row per ref (partial aggregation, so a ref on a
     third of the lines costs one row per task) and entries to their distinct
-    (entry_id, amount) before the join. NULL totals are left out of the sum,
-    which is NULL when every line's total is.
+    (entry_id, amount) before the join. The sum is NULL, and so is the verdict,
+    when a line's total is missing or the lines are in several currencies.
     """
     ledger, bank = sides(spark, data_dir)
+    currency = F.upper(strip(F.col("currency")))
+    summable = (F.count("total") == F.count(F.lit(1))) & F.min(currency).eqNullSafe(F.max(currency))
     per_ref = bank.where(F.col(BANK_KEY).isNotNull()).groupBy(F.col(BANK_KEY).alias(LEDGER_KEY)).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("total").alias("lines_total"),
+        F.when(summable, F.sum("total")).alias("lines_total"),
     ).where(F.col("lines") >= 2)
     entries = ledger.select(LEDGER_KEY, "amount").distinct()
     joined = entries.join(per_ref, LEDGER_KEY)

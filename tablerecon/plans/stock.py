@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tablerecon.functions.text import blank_to_null, camel_identifier
 from tablerecon.operators import refine as R
-from tablerecon.operators.partitioning import spread_coarse_input
 from tablerecon.sources.sinks import write_table
 from tablerecon.sources.tables import read_table
 from tablerecon.session import output_root
@@ -49,7 +48,7 @@ def refine_table(spark: SparkSession, data_dir: str, table: str, config: DataFra
     """Refine one raw table from its kept config rows (raises when none are kept)."""
     specs = R.table_config(config if config is not None else _config(spark, data_dir), table)
     R.check_gate(specs, table)
-    raw = spread_coarse_input(read_table(spark, data_dir, table))
+    raw = read_table(spark, data_dir, table)
     return R.refine(raw, specs, table, passthrough=[ROW_ID])
 
 
@@ -82,14 +81,16 @@ def refine_all_configured(spark: SparkSession, data_dir: str, out_dir: str | Non
     its own, and report rows in, valid and invalid per table.
 
     Tables are refined concurrently (a few at a time). Tables that fail the
-    gate are reported with NULL counts instead of being refined; a failing
-    table does not undo the tables already written.
+    gate are reported with NULL counts instead of being refined. When a table
+    fails, the others are still written, then an error names it.
     """
     root = out_dir or output_root(spark)
     config = _config(spark, data_dir)
     counts = R.configured_counts(config).orderBy("table_name").collect()
 
-    def run(row) -> tuple:
+    failed: dict[str, Exception] = {}
+
+    def run(row) -> tuple | None:
         table, kept = row["table_name"], row["configured_count"]
         if not row["gate_ok"]:
             log.warning("refinement gate closed for %s: no kept columns", table)
@@ -102,12 +103,14 @@ def refine_all_configured(spark: SparkSession, data_dir: str, out_dir: str | Non
                 F.count_if(~F.col("is_valid")).alias("rows_invalid"),
             ).collect()[0]
             return (table, kept, totals["rows_in"], totals["rows_valid"], totals["rows_invalid"])
-        except Exception:
+        except Exception as error:
             log.exception("refinement of %s failed", table)
-            return (table, kept, None, None, None)
+            failed[table] = error
 
     with ThreadPoolExecutor(max_workers=max(1, min(CONCURRENT_TABLES, len(counts)))) as pool:
         report = list(pool.map(run, counts))
+    if failed:
+        raise RuntimeError(f"refinement failed for {', '.join(sorted(failed))}") from next(iter(failed.values()))
     return spark.createDataFrame(
         report, "table_name string, configured_count bigint, rows_in bigint, rows_valid bigint, rows_invalid bigint"
     )
@@ -206,7 +209,7 @@ def refine_quarantine_invalid(spark: SparkSession, data_dir: str, out_dir: str |
     """
     root = out_dir or output_root(spark)
     specs = R.table_config(_config(spark, data_dir), INVENTORY)
-    raw = spread_coarse_input(read_table(spark, data_dir, INVENTORY))
+    raw = read_table(spark, data_dir, INVENTORY)
     valid = R.refine(raw, specs, INVENTORY, passthrough=[ROW_ID]).filter(F.col("is_valid"))
     write_table(valid, refined_path(root, INVENTORY) + "_valid")
     held = R.quarantine(raw, specs, INVENTORY, [ROW_ID, "loaded_at"], INVENTORY_RAW)

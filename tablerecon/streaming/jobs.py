@@ -93,31 +93,19 @@ def match_bank_stream(
     )
 
 
-# Distinct refs of one micro-batch that may be broadcast to filter the ledger.
-# A 64-bit ref takes about 16 bytes in the broadcast hash table, so this caps
-# the broadcast near 80 MB. A batch with more refs joins by shuffle instead.
-MAX_BROADCAST_REFS = 5_000_000
-
-
 def ledger_rows_for_batch(
     lines: DataFrame,
     ledger: DataFrame,
     line_key: str = "entry_ref",
     ledger_key: str = "entry_id",
-    max_broadcast_refs: int = MAX_BROADCAST_REFS,
 ) -> DataFrame:
     """The ledger rows one batch of lines can match.
 
-    The batch's distinct refs are counted; when they fit under
-    ``max_broadcast_refs`` they are broadcast and the ledger is filtered where
-    it is scanned (a broadcast semi join), so the ledger is never shuffled for
-    a batch. Otherwise the whole ledger is returned and the batch joins it by
-    shuffle.
+    A semi join with the batch's refs. Adaptive execution chooses from measured
+    sizes whether to broadcast them, so a small batch never sorts the ledger.
     """
     refs = lines.select(F.col(line_key).alias("__ref")).where(F.col("__ref").isNotNull()).distinct()
-    if refs.count() > max_broadcast_refs:
-        return ledger
-    return ledger.join(F.broadcast(refs), ledger[ledger_key] == refs["__ref"], "left_semi")
+    return ledger.join(refs, ledger[ledger_key] == refs["__ref"], "left_semi")
 
 
 def start_batch_matcher(
@@ -127,7 +115,6 @@ def start_batch_matcher(
     checkpoint: str,
     line_key: str = "entry_ref",
     ledger_key: str = "entry_id",
-    max_broadcast_refs: int = MAX_BROADCAST_REFS,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -144,8 +131,7 @@ def start_batch_matcher(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            book = ledger_rows_for_batch(batch, load_ledger(batch.sparkSession), line_key, ledger_key,
-                                         max_broadcast_refs)
+            book = ledger_rows_for_batch(batch, load_ledger(batch.sparkSession), line_key, ledger_key)
             out = match_bank_stream(batch, book, line_key, ledger_key).withColumn("batch_id", F.lit(batch_id))
             out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
                 .partitionBy("batch_id").parquet(sink_path)

@@ -200,7 +200,7 @@ def test_split_payment_check_sums_lines_per_entry(spark, scratch_dir):
 
     # Made-up ledger entries and bank lines, built for this test.
     ledger_rows = spark.createDataFrame(
-        [(1, D("10.00")), (1, D("10.00")), (2, D("10.00")), (3, D("10.00")), (4, D("5.00")), (5, D("7.00"))],
+        [(1, D("10.00")), (1, D("10.00")), (2, D("10.00")), (3, D("10.00")), (4, D("5.00")), (5, D("7.00")), (6, D("8.00")), (7, D("8.00"))],
         "entry_id bigint, amount decimal(18,2)")
     t = datetime(2026, 1, 1)
     bank = spark.createDataFrame([
@@ -211,7 +211,10 @@ def test_split_payment_check_sums_lines_per_entry(spark, scratch_dir):
         (10, 5, t, D("7.00")),                                           # a single line is no split
         (11, None, t, D("1.00")), (12, None, t, D("2.00")),              # no ref
         (13, 9, t, D("1.00")), (14, 9, t, D("1.00")),                    # ref names no entry
-    ], "line_id bigint, entry_ref bigint, value_at timestamp_ntz, total decimal(18,2)")
+        (15, 6, t, D("8.00")), (16, 6, t, None),                         # one total is missing
+    ], "line_id bigint, entry_ref bigint, value_at timestamp_ntz, total decimal(18,2)").withColumn("currency", F.lit(" eur"))
+    other = spark.createDataFrame([(17, 7, t, D("4.00"), "EUR"), (18, 7, t, D("4.00"), "USD")], bank.schema)  # two currencies
+    bank = bank.withColumn("currency", F.when(F.col("line_id") % 2 == 0, "EUR").otherwise(F.col("currency"))).union(other)
     ledger_rows.write.parquet(f"{scratch_dir}/ledger_entries.parquet")
     bank.write.parquet(f"{scratch_dir}/bank_lines.parquet")
     got = {r["entry_id"]: (r["lines"], r["lines_total"], r["difference"], r["within_tolerance"])
@@ -220,6 +223,8 @@ def test_split_payment_check_sums_lines_per_entry(spark, scratch_dir):
         1: (2, D("10.00"), D("0.00"), True),
         2: (3, D("9.99"), D("0.01"), True),
         3: (2, D("9.98"), D("0.02"), False),
+        6: (2, None, None, None),
+        7: (2, None, None, None),
         4: (2, None, None, None),
     }
 
@@ -299,3 +304,23 @@ def test_status_counts_match_the_brute_force_join(spark, a_rows, b_rows):
         for _, status, _, _ in _brute_join(a_rows, b_rows, how):
             expected[(how, status)] = expected.get((how, status), 0) + 1
     assert got == expected
+
+
+@pytest.mark.parametrize(("kind", "keys"), [
+    ("decimal(10,2)", ["7.00", "7.50", "9.25"]),
+    ("double", ["7.0", "7.9", "1e-20"]),
+    ("string", ["7", "abc", "7.9"]),
+])
+def test_keys_of_different_types_match_only_when_equal(spark, kind, keys):
+    from tablerecon.operators.pairing import assign_strict, pair_by_position
+    from tablerecon.operators.reconcile import reconcile, status_counts
+
+    a = spark.createDataFrame([(7, 1), (9, 2), (0, 3)], "k bigint, v int")
+    b = spark.createDataFrame([(k, 1) for k in keys], "k string, w int").select(F.col("k").cast(kind), "w")
+    rows = reconcile(a, b, "k", "k", assign_strict(pair_by_position(["v"], ["w"]), ["strict_equal"])).collect()
+    assert [r["join_key"] for r in rows if r["match_status"] == "both"] == ["7"]
+    original = {r["k"] for r in b.select(F.col("k").cast("string")).collect()}
+    only_b = {r["join_key"] for r in rows if r["match_status"] == "only_b"}
+    assert len(only_b) == 2 and only_b < original
+    counts = {r["match_status"]: r["rows"] for r in status_counts(a, b, "k", "k", ["full"]).collect()}
+    assert counts == {"both": 1, "only_a": 2, "only_b": 2}

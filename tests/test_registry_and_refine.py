@@ -150,12 +150,16 @@ def test_refine_all_configured_reports_every_table(spark, scratch_dir):
     spark.createDataFrame([(1, "a1", "3"), (2, "b2", "x"), (3, None, "4")],
                           "load_seq bigint, code string, qty string").write.parquet(f"{scratch_dir}/data/good.parquet")
     spark.createDataFrame([(1, "c")], "load_seq bigint, code string").write.parquet(f"{scratch_dir}/data/closed.parquet")
+    with pytest.raises(RuntimeError, match="missing"):
+        refine_all_configured(spark, f"{scratch_dir}/data", f"{scratch_dir}/out")
+    assert spark.read.parquet(f"{scratch_dir}/out/refined_good").count() == 3
+    spark.createDataFrame([(1, "d")], "load_seq bigint, code string").write.parquet(f"{scratch_dir}/data/missing.parquet")
     report = {r["table_name"]: r for r in refine_all_configured(spark, f"{scratch_dir}/data", f"{scratch_dir}/out").collect()}
     assert set(report) == {"good", "closed", "missing"}
     good = report["good"]
     assert (good["configured_count"], good["rows_in"]) == (2, 3)
     assert good["rows_valid"] + good["rows_invalid"] == 3 and good["rows_invalid"] >= 1
-    for name in ("closed", "missing"):
-        assert (report[name]["rows_in"], report[name]["rows_valid"], report[name]["rows_invalid"]) == (None, None, None)
+    closed = report["closed"]
+    assert (closed["rows_in"], closed["rows_valid"], closed["rows_invalid"]) == (None, None, None)
     assert report["closed"]["configured_count"] == 0 and report["missing"]["configured_count"] == 1
     assert spark.read.parquet(f"{scratch_dir}/out/refined_good").count() == 3

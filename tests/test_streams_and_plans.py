@@ -58,8 +58,7 @@ def test_stream_matches_keep_unmatched_lines(spark, scratch_dir):
     assert out.filter("match_status = 'only_b'").filter("amount_minus_total IS NOT NULL").count() == 0
 
 
-@pytest.mark.parametrize("max_refs", [5_000_000, 0])
-def test_batch_matcher_restarts_and_equals_the_batch_join(spark, scratch_dir, max_refs):
+def test_batch_matcher_restarts_and_equals_the_batch_join(spark, scratch_dir):
     d = scale_dir("0.001")
     bank = read_table(spark, d, "bank_lines")
     ledger_rows = read_table(spark, d, "ledger_entries")
@@ -70,8 +69,7 @@ def test_batch_matcher_restarts_and_equals_the_batch_join(spark, scratch_dir, ma
 
     def run():
         stream = file_stream(spark, landing, bank.schema, max_files_per_trigger=1).drop("part")
-        q = start_batch_matcher(stream, lambda s: read_table(s, d, "ledger_entries"), sink, checkpoint,
-                                max_broadcast_refs=max_refs)
+        q = start_batch_matcher(stream, lambda s: read_table(s, d, "ledger_entries"), sink, checkpoint)
         q.awaitTermination()
         assert q.exception() is None
 
@@ -88,12 +86,11 @@ def test_batch_matcher_restarts_and_equals_the_batch_join(spark, scratch_dir, ma
     assert out.select("line_id").distinct().count() == bank.count()
 
 
-def test_batch_refs_filter_the_ledger_without_shuffling_it(spark):
+def test_batch_refs_filter_the_ledger(spark):
     d = scale_dir("0.001")
     lines = read_table(spark, d, "bank_lines").limit(50)
     book = ledger_rows_for_batch(lines, read_table(spark, d, "ledger_entries"))
-    plan = plan_text(book)
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert "LeftSemi" in plan_text(book)
     expected = read_table(spark, d, "ledger_entries").join(
         lines.select(F.col("entry_ref").alias("entry_id")).distinct(), "entry_id", "left_semi")
     assert book.exceptAll(expected).count() == 0 and expected.exceptAll(book).count() == 0
@@ -161,9 +158,7 @@ def test_refinement_has_no_shuffle_of_its_own(spark, scratch_dir):
     assert "Exchange" not in plan_text(R.refine(fine, specs, "raw_inventory", ["load_seq"]))
     # The operator never repartitions on its own, whatever its input.
     assert "Exchange" not in plan_text(R.refine(raw.coalesce(1), specs, "raw_inventory", ["load_seq"]))
-    # The job spreads a table stored as one small file over the cores once, round-robin.
-    coarse = plan_text(stock.refine_table(spark, scale_dir("0.001"), "raw_inventory"))
-    assert coarse.count("Exchange") == 1 and "RoundRobinPartitioning" in coarse
+    assert "Exchange" not in plan_text(stock.refine_table(spark, scale_dir("0.001"), "raw_inventory"))
 
 
 def test_operators_do_not_run_their_inputs_while_planning(spark):

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablerecon.functions.text import camel_identifier, camel_identifier_py, is_identifier, parse_list, split_list
+from tablerecon.functions.text import camel_identifier, is_identifier, parse_list, split_list
 from tablerecon.operators.preview import preview, select_columns
 from tablerecon.operators.worktable import number_rows, order_column, work_table
 from tablerecon.sources.sinks import latest_snapshot, result_table_name, work_table_name, write_snapshot
@@ -28,7 +28,6 @@ def test_camel_identifiers(spark):
     df = spark.createDataFrame([(x,) for x, _ in LABELS], "label string")
     got = [r[0] for r in df.select(camel_identifier(F.col("label"))).collect()]
     assert got == [y for _, y in LABELS]
-    assert [camel_identifier_py(x) for x, _ in LABELS if x is not None] == [y for x, y in LABELS if x is not None]
     assert result_table_name("Conciliación Banco Q1") == "c_results_conciliacionBancoQ1"
     assert work_table_name("Saldos por Cuenta") == "w_table_saldosPorCuenta"
     with pytest.raises(ValueError):
@@ -141,3 +140,12 @@ def test_numbering_matches_a_python_sort(spark, values, descending):
 
     expected = {i: p for p, (i, _) in enumerate(sorted(rows, key=sort_key), start=1)}
     assert got == expected
+
+
+def test_result_tables_are_named_after_the_analysis(spark):
+    from tablerecon.functions.text import name_is_identifier
+    from tablerecon.sources.sinks import result_table_name, work_table_name
+
+    assert result_table_name("Conciliación Banco Q1") == "c_results_conciliacionBancoQ1"
+    assert work_table_name("2 lados") == "w_table__2Lados"
+    assert name_is_identifier("code") and not name_is_identifier("code\n")
