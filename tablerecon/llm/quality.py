@@ -86,6 +86,8 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: i
     size = WORD_FEATURES + STRUCTURE
     random = np.random.default_rng(seed)
     weights = np.concatenate([np.zeros((size, 1)), random.normal(0, 0.05, (size, FACTORS))], axis=1).astype(np.float32)
+    if not rows:
+        weights[:] = 0
     mean, spread, step = np.zeros_like(weights), np.zeros_like(weights), 0
     for _ in range(epochs if rows else 0):
         order = random.permutation(len(rows))

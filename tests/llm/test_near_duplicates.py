@@ -32,9 +32,9 @@ def test_components_of_chains_stars_and_loose_ends(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def jaccard(one, other):
-    runs = lambda text: {tuple(text.lower().split()[i : i + 5]) for i in range(max(1, len(text.split()) - 4))}
-    return len(runs(one) & runs(other)) / len(runs(one) | runs(other))
+def runs(text):
+    words = text.lower().split()
+    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
 
 
 def edited(text, seed, edits):
@@ -54,7 +54,8 @@ def test_near_copies_are_grouped_and_others_are_not(spark):
     ids = sorted(texts)
     distinct = {texts[i]: i for i in reversed(ids)}
     reps = sorted(distinct.values())
-    pairs = [(a, b) for a in reps for b in reps if a < b and jaccard(texts[a], texts[b]) >= 0.8]
+    sets = {i: runs(texts[i]) for i in reps}
+    pairs = [(a, b) for a in reps for b in reps if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     expected = classes(pairs + [(distinct[t], i) for i, t in texts.items()], ids)
     assert {i: r.group_id for i, r in found.items()} == expected
     assert all(r.kept == (i == r.group_id) for i, r in found.items())

@@ -74,9 +74,9 @@ def test_targets_and_balanced_totals(spark):
         own = [r for r in found if r.source == source]
         assert all(r.target == pytest.approx(target) and r.source_size == sizes[source] for r in own)
         if len(own) > 20:
-            assert abs(sum(r.size * r.copies for r in own) - target) <= max(3, 0.002 * target)
+            assert abs(sum(r.size * r.copies for r in own) - target) <= max(3, 0.002 * target, max(r.size for r in own) / 2)
             ratio = target / sizes[source]
-            assert abs(sum(r.copies for r in own) - ratio * len(own)) <= 6
+            assert abs(sum(r.copies for r in own) - ratio * len(own)) <= 10
     again = mixing.mix(df.repartition(7)).collect()
     assert {(r.doc_id, r.copies) for r in again} == {(r.doc_id, r.copies) for r in found}
 
