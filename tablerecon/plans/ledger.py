@@ -30,7 +30,7 @@ from tablerecon.operators.pairing import (
     pair_by_mapping,
     pair_by_position,
 )
-from tablerecon.operators.reconcile import BOTH, ONLY_A, join_sides, reconcile, status_counts
+from tablerecon.operators.reconcile import reconcile, status_counts
 from tablerecon.sources.sinks import save_result
 from tablerecon.sources.tables import read_table
 
@@ -272,16 +272,21 @@ def reconcile_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exceptions_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ledger account: matched rows, matched rows whose amounts are missing
-    or differ by more than 1.00, and ledger rows no bank line matches."""
+    or differ by more than 1.00, and ledger rows no bank line matches.
+
+    Equal rows of each side are counted before the join and the counts
+    multiplied after it, so a key repeated on both sides makes no row per pair.
+    """
     ledger, bank = sides(spark, data_dir)
-    j = join_sides(ledger, bank, LEDGER_KEY, BANK_KEY, ["account_code", "amount"], ["total"], how="left")
-    amount, total = F.col(j.col_a["amount"]), F.col(j.col_b["total"])
-    both = F.col("match_status") == F.lit(BOTH)
+    entries = ledger.groupBy(LEDGER_KEY, "account_code", "amount").agg(F.count(F.lit(1)).alias("entries"))
+    lines = bank.where(F.col(BANK_KEY).isNotNull()).groupBy(BANK_KEY, "total").agg(F.count(F.lit(1)).alias("lines"))
+    amount, total = F.col("amount"), F.col("total")
     off = amount.isNull() | total.isNull() | (F.abs(F.try_subtract(amount, total)) > F.lit(AMOUNT_TOLERANCE).cast("decimal(18,2)"))
-    return j.frame.groupBy(F.col(j.col_a["account_code"]).alias("account_code")).agg(
-        F.count_if(both).alias("matched_rows"),
-        F.count_if(both & off).alias("mismatched_rows"),
-        F.count_if(F.col("match_status") == F.lit(ONLY_A)).alias("unmatched_rows"),
+    pairs = F.coalesce(F.col("entries") * F.col("lines"), F.lit(0))
+    return entries.join(lines, F.col(LEDGER_KEY) == F.col(BANK_KEY), "left").groupBy("account_code").agg(
+        F.sum(pairs).alias("matched_rows"),
+        F.sum(F.when(off, pairs).otherwise(0)).alias("mismatched_rows"),
+        F.sum(F.when(F.col("lines").isNull(), F.col("entries")).otherwise(0)).alias("unmatched_rows"),
     )
 
 

@@ -1,5 +1,6 @@
 """Keyed reconciliation on a small hand-built pair of tables."""
 
+import os
 from decimal import Decimal as D
 
 import pytest
@@ -134,8 +135,77 @@ def test_stored_requests(spark):
     one = requests.run_request(spark, d, 101)
     assert one.count() == 3 * ledger.bank_reconciliation(spark, d).count()
     batch = requests.reconcile_batch_requests(spark, d)
-    assert batch.filter("request_id = 101").exceptAll(one).count() == 0
-    assert {r[0] for r in batch.select("request_id").distinct().collect()} == {101, 102, 103, 104, 107, 108, 109}
+    assert batch.filter("analysis_name = 'Conciliación Banco Q1'").exceptAll(one.drop("request_id")).count() == 0
+    assert batch.select("analysis_name").distinct().count() == 7
+
+
+def write_ledger_and_bank(spark, folder):
+    """Made-up ledger entries and bank lines: 1 is delivered twice and paid in
+    two lines, 2 is paid once, 3 is unpaid and one line quotes nothing."""
+    from datetime import datetime
+
+    day = datetime(2026, 3, 2, 12)
+    spark.createDataFrame(
+        [(1, "A", D("10.00"), "EUR", day, "Ana"), (1, "A", D("10.00"), "EUR", day, "Ana"),
+         (2, "A", None, "EUR", day, "Luz"), (3, "B", D("7.00"), "USD", day, None)],
+        "entry_id bigint, account_code string, amount decimal(18,2), currency string, posted_at timestamp_ntz, counterparty string",
+    ).write.parquet(f"{folder}/ledger_entries.parquet")
+    spark.createDataFrame(
+        [(1, 1, D("9.50"), "EUR", datetime(2026, 3, 1), " ANA "), (2, 1, D("2.00"), "eur", datetime(2026, 3, 4), "Eva"),
+         (3, 2, D("5.00"), "EUR", day, "Luz"), (4, None, D("1.00"), "EUR", day, "Ana")],
+        "line_id bigint, entry_ref bigint, total decimal(18,2), currency string, value_at timestamp_ntz, payee string",
+    ).write.parquet(f"{folder}/bank_lines.parquet")
+
+
+def test_requests_write_one_result_table_each(spark, scratch_dir):
+    from tablerecon.plans.requests import reconcile_batch_requests
+
+    write_ledger_and_bank(spark, scratch_dir)
+    sides = ("ledger_entries", "bank_lines", "entry_id", "entry_ref")
+    spark.createDataFrame(
+        [(1, " Cierre año ", *sides, "amount,currency", "total,currency", "math_tolerance,strict_equal", '{"math_tolerance": {"tolerance": 0.5}}'),
+         (2, "Fechas", *sides, "posted_at", "value_at", "date_diff_days", None),
+         (3, "Roto", *sides, "amount", "total", "math_sub,math_add", None)],
+        "request_id bigint, analysis_name string, table_a string, table_b string, key_a string, key_b string, "
+        "columns_a string, columns_b string, methods string, options string",
+    ).write.parquet(f"{scratch_dir}/recon_requests.parquet")
+    out = f"{scratch_dir}/out"
+    for _ in range(2):  # the second run replaces the tables of the first
+        rows = reconcile_batch_requests(spark, scratch_dir, out)
+    assert sorted(os.listdir(out)) == ["c_results_cierreAno", "c_results_fechas"]
+    closing = spark.read.parquet(f"{out}/c_results_cierreAno")
+    # Entry 1 meets two lines twice, entry 2 one line; entry 3 and line 4 stand alone.
+    assert closing.count() == 2 * 7 and rows.count() == 3 * 7
+    assert {r[0] for r in closing.select("analysis_name").distinct().collect()} == {"Cierre año"}
+    got = {(r["join_key"], r["value_b"], r["result"]) for r in closing.where("pair_index = 1 and match_status = 'both'").collect()}
+    assert got == {("1", "9.50", "true"), ("1", "2.00", "false"), ("2", "5.00", None)}
+    days = spark.read.parquet(f"{out}/c_results_fechas").where("match_status = 'both'")
+    assert sorted(abs(int(r["result"])) for r in days.collect()) == [0, 1, 1, 2, 2]
+
+
+def test_method_sets_fall_back_to_the_first_structure(spark, scratch_dir):
+    from tablerecon.plans.requests import reconcile_method_sets
+
+    write_ledger_and_bank(spark, scratch_dir)
+    rows = reconcile_method_sets(spark, scratch_dir, f"{scratch_dir}/out")
+    labels = {(r["job"], r["pair_label"], r["method"]) for r in rows.collect()}
+    assert labels == {
+        (1, "AMOUNT / TOTAL", "math_sub"), (1, "CURRENCY / CURRENCY", "strict_equal"),
+        (2, "POSTED_AT / VALUE_AT", "date_diff_days"), (2, "COUNTERPARTY / PAYEE", "normalized_equal"),
+        (3, "AMOUNT / TOTAL", "math_diff_abs"), (3, "CURRENCY / CURRENCY", "normalized_equal"),
+    }
+    assert {r["count"] for r in rows.groupBy("job").count().collect()} == {14}
+    third = spark.read.parquet(f"{scratch_dir}/out/c_results_lote3").where("match_status = 'both' and join_key = '1'")
+    assert {(r["value_b"], r["result"]) for r in third.collect()} == {("9.50", "0.50"), ("2.00", "8.00"), ("EUR", "true"), ("eur", "true")}
+
+
+def test_account_exceptions_count_every_pair(spark, scratch_dir):
+    from tablerecon.plans.ledger import exceptions_by_account
+
+    write_ledger_and_bank(spark, scratch_dir)
+    got = {r[0]: tuple(r)[1:] for r in exceptions_by_account(spark, scratch_dir).collect()}
+    # Of the four pairs of entry 1, two are off by 8.00; entry 2 has no amount.
+    assert got == {"A": (5, 3, 0), "B": (0, 0, 1)}
 
 
 def test_batch_jobs_fall_back_to_the_first_item():
