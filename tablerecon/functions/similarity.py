@@ -66,11 +66,10 @@ def jaro_winkler(a: str, b: str) -> float:
 
 @F.pandas_udf(T.DoubleType())
 def _jaro_winkler_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    out = [
-        None if (x is None or y is None) else jaro_winkler(x, y)
-        for x, y in zip(a.tolist(), b.tolist())
-    ]
-    return pd.Series(out, dtype="float64")
+    pairs = list(zip(a.tolist(), b.tolist()))
+    # Names repeat a lot, so each distinct pair of a batch is scored once.
+    scores = {p: jaro_winkler(*p) for p in set(pairs) if None not in p}
+    return pd.Series([scores.get(p) for p in pairs], dtype="float64")
 
 
 def jaro_winkler_col(a: Column, b: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tablerecon.operators import refine as R
-from tablerecon.operators.reconcile import BOTH, join_sides
+from tablerecon.operators.reconcile import BOTH, ONLY_B, comparable_key
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -22,8 +22,8 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = spark.read.schema(schema).parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1]):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target).isFile():
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -74,22 +74,23 @@ def match_bank_stream(
 
     One row per line and matching ledger row; a line with a NULL or unknown
     ref gives one ``only_b`` row. Only the key and amount of the ledger are
-    read. The match is the reconciliation join (an inner join plus the lines
-    with no hit in the ledger's distinct keys), so a ledger key repeated on
-    many rows can be split across tasks. As a stream-static join, each
-    micro-batch joins against the current ledger snapshot;
+    read, once: the lines are the outer side of a single join. As a
+    stream-static join, each micro-batch joins against the current ledger;
     :func:`start_batch_matcher` is the form for a large ledger, which filters
     the ledger by each batch's refs instead of shuffling it.
     """
-    j = join_sides(ledger, lines, ledger_key, line_key, ["amount"], ["line_id", "total"], how="right")
-    matched = F.col("match_status") == F.lit(BOTH)
-    return j.frame.select(
-        F.col(j.col_b["line_id"]).alias("line_id"),
-        F.col("__kb0").alias("entry_ref"),
-        "match_status",
-        F.col(j.col_a["amount"]).alias("amount"),
-        F.col(j.col_b["total"]).alias("total"),
-        F.when(matched, F.try_subtract(F.col(j.col_a["amount"]), F.col(j.col_b["total"]))).alias("amount_minus_total"),
+    line_type, ledger_type = lines.schema[line_key].dataType, ledger.schema[ledger_key].dataType
+    book = ledger.select(comparable_key(F.col(ledger_key), ledger_type, line_type).alias("__entry"), "amount")
+    ref = comparable_key(F.col(line_key), line_type, ledger_type)
+    quoted = lines.select("line_id", F.col(line_key).alias("entry_ref"), "total", ref.alias("__ref"))
+    matched = F.col("__entry").isNotNull()
+    return quoted.join(book, F.col("__ref") == F.col("__entry"), "left").select(
+        "line_id",
+        "entry_ref",
+        F.when(matched, F.lit(BOTH)).otherwise(F.lit(ONLY_B)).alias("match_status"),
+        "amount",
+        "total",
+        F.when(matched, F.try_subtract(F.col("amount"), F.col("total"))).alias("amount_minus_total"),
     )
 
 

@@ -96,6 +96,14 @@ def test_batch_refs_filter_the_ledger(spark):
     assert book.exceptAll(expected).count() == 0 and expected.exceptAll(book).count() == 0
 
 
+def test_a_batch_scans_the_ledger_once(spark):
+    d = scale_dir("0.001")
+    lines = read_table(spark, d, "bank_lines").limit(50)
+    matched = match_bank_stream(lines, ledger_rows_for_batch(lines, read_table(spark, d, "ledger_entries")))
+    scans = [line for line in plan_text(matched).splitlines() if "FileScan" in line and "ledger_entries" in line]
+    assert len(scans) == 1
+
+
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
