@@ -7,13 +7,13 @@ sample value each, and user notes that survive every sync.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerecon.functions.text import is_identifier
 from tablerecon.operators import registry as G
 from tablerecon.session import output_root
-from tablerecon.sources.sinks import write_snapshot
+from tablerecon.sources.sinks import latest_snapshot, write_snapshot
 from tablerecon.sources.tables import column_inventory as list_columns
 from tablerecon.sources.tables import read_table
 from tablerecon.sources.tables import table_inventory as list_tables
@@ -25,6 +25,7 @@ FOLDER_TABLES = (
     "ingest_config", "column_registry", "recon_requests",
 )
 HEADER_COLUMN = "header"
+SNAPSHOTS, DRIFT = "column_registry_snapshots", "column_registry_drift"
 SEEN_AT = "2026-07-01 00:00:00"
 
 
@@ -73,15 +74,31 @@ def _sync(spark: SparkSession, data_dir: str) -> G.SyncResult:
     return G.sync_registry(_registry(spark, data_dir), _sources(spark, data_dir), _seen_at(), HEADER_COLUMN)
 
 
+def _write_sync(result: G.SyncResult, root: str) -> DataFrame:
+    written = write_snapshot(result.registry, f"{root}/{SNAPSHOTS}")
+    write_snapshot(result.summary, f"{root}/{DRIFT}")
+    return written
+
+
+def sync_delivery(registry: DataFrame, sources: dict[str, DataFrame], seen_at: Column, out_dir: str) -> DataFrame:
+    """Sync the newest registry snapshot under ``out_dir`` with a delivery of
+    the source tables; the first run starts from ``registry``.
+
+    The new registry becomes the next snapshot, and the drift against the one
+    before is written beside it, so each run reports only what changed since
+    the last.
+    """
+    last = latest_snapshot(registry.sparkSession, f"{out_dir}/{SNAPSHOTS}")
+    start = registry if last is None else last
+    return _write_sync(G.sync_registry(start, sources, seen_at, HEADER_COLUMN), out_dir)
+
+
 def registry_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sync the registry and write the result as a new snapshot version of
     ``column_registry_snapshots``; the previous version stays readable until
     the new one is complete. The drift summary is written beside it."""
     root = out_dir or output_root(spark)
-    result = _sync(spark, data_dir)
-    written = write_snapshot(result.registry, f"{root}/column_registry_snapshots")
-    write_snapshot(result.summary, f"{root}/column_registry_drift")
-    return written
+    return _write_sync(_sync(spark, data_dir), root)
 
 
 def registry_drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:

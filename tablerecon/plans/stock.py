@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -236,3 +237,46 @@ def repeated_human_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(ROW_ID).alias("first_load_seq"),
         F.max(ROW_ID).alias("last_load_seq"),
     ).filter(F.col("rows") > 1)
+
+
+def current_partners(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One current record per partner key: the newest valid row, whole, with
+    the number of valid rows and the first load, written as ``current_partners``.
+
+    The record depends only on the rows of its own key, not on the order of
+    loads, so a later load changes only the keys it holds and a rerun changes
+    nothing. Rows are merged map-side first, so a hot key stays small.
+    """
+    specs = R.table_config(_config(spark, data_dir), PARTNERS)
+    refined = R.refine(read_table(spark, data_dir, PARTNERS), specs, PARTNERS, passthrough=[ROW_ID, "loaded_at"])
+    valid = refined.where("is_valid")
+    record = [c for c in valid.columns if c not in ("human_key", "errors", "is_valid")]
+    merged = valid.groupBy("human_key").agg(
+        F.max_by(F.struct(*record), F.struct("loaded_at", ROW_ID)).alias("newest"),
+        F.count(F.lit(1)).alias("versions"),
+        F.min("loaded_at").alias("first_loaded_at"),
+    )
+    current = merged.select("human_key", "newest.*", "versions", "first_loaded_at")
+    return write_table(current, f"{out_dir or output_root(spark)}/current_partners")
+
+
+def refine_failure_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and column, the raw values that refinement rejects, with their
+    row count and latest load, to show which rules or units the config lacks.
+
+    A row with several failed columns counts under each. Missing keys are left
+    out, since no single raw value causes them.
+    """
+    parts = []
+    for table in (INVENTORY, PARTNERS):
+        specs = R.table_config(_config(spark, data_dir), table)
+        names = [s.property for s in R.check_gate(specs, table)]
+        held = R.quarantine(read_table(spark, data_dir, table), specs, table, ["loaded_at"], names)
+        failures = [
+            F.when(F.array_contains("errors", name), F.struct(F.lit(name).alias("property"), F.col(name).alias("raw_value")))
+            for name in names
+        ]
+        parts.append(held.select(F.lit(table).alias("table_name"), "loaded_at", F.inline(F.array_compact(F.array(*failures)))))
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name", "property", "raw_value").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("last_loaded_at")
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablerecon.operators import refine as R
 from tablerecon.operators import registry as G
+from tablerecon.sources.sinks import latest_snapshot
 
 T0 = dt.datetime(2025, 1, 1)
 REGISTRY_SCHEMA = ("table_name string, source_column string, header string, sample_value string, "
@@ -163,3 +164,44 @@ def test_refine_all_configured_reports_every_table(spark, scratch_dir):
     assert (closed["rows_in"], closed["rows_valid"], closed["rows_invalid"]) == (None, None, None)
     assert report["closed"]["configured_count"] == 0 and report["missing"]["configured_count"] == 1
     assert spark.read.parquet(f"{scratch_dir}/out/refined_good").count() == 3
+
+
+def test_successive_syncs_start_from_the_last_snapshot(spark, registry, scratch_dir):
+    from tablerecon.plans.columns import sync_delivery
+
+    full = spark.createDataFrame([(1, "Apple", 2.0)], "id bigint, name string, price double")
+    drift = []
+    for delivery in (full, full.drop("price"), full, full):
+        rows = sync_delivery(registry, {"fruit": delivery}, seen(), scratch_dir)
+        newest = latest_snapshot(spark, f"{scratch_dir}/column_registry_drift").collect()[0]
+        drift.append((newest["new_columns"], newest["deprecated_columns"]))
+    assert drift == [(1, 2), (0, 1), (0, 0), (0, 0)]
+    notes = {r["source_column"]: (r["is_current"], r["note"]) for r in rows.where("table_name = 'fruit'").collect()}
+    assert notes == {"id": (True, "pk"), "name": (True, None), "price": (True, None),
+                     "color": (False, None), "size": (False, None), "old": (False, None)}
+
+
+def test_partner_records_and_rejected_values(spark, scratch_dir):
+    from tablerecon.plans.stock import current_partners, refine_failure_values
+
+    # Made-up partner and stock loads, built for this test.
+    config = [("raw_partners", "partner_code", "llave_humana", 1, "texto", "upper", None, None, True),
+              ("raw_partners", "tax_id", "requisito", 0, "texto", None, None, None, True),
+              ("raw_partners", "email", "atributo", 0, "texto", None, None, None, True),
+              ("raw_inventory", "qty", "atributo", 0, "numero", None, None, None, True),
+              ("raw_inventory", "code", "llave_humana", 1, "texto", None, None, None, True)]
+    spark.createDataFrame(config, R.CONFIG_SCHEMA).write.parquet(f"{scratch_dir}/ingest_config.parquet")
+    days = [dt.datetime(2026, 1, d) for d in range(1, 5)]
+    spark.createDataFrame([
+        (1, days[0], "p1", "X1", "a@example.test"), (2, days[2], "P1", "X2", None), (3, days[2], "P1", "X0", "old@example.test"),
+        (4, days[3], "P1", None, "late@example.test"), (5, days[1], "P2", "Y", None), (6, days[3], "P2", " ", None),
+    ], "load_seq bigint, loaded_at timestamp_ntz, partner_code string, tax_id string, email string").write.parquet(f"{scratch_dir}/raw_partners.parquet")
+    spark.createDataFrame([(1, days[0], "diez", "c"), (2, days[1], "diez", "c"), (3, days[0], "Diez", None), (4, days[0], "4", "c")],
+                          "load_seq bigint, loaded_at timestamp_ntz, qty string, code string").write.parquet(f"{scratch_dir}/raw_inventory.parquet")
+    got = {r["human_key"]: (r["load_seq"], r["tax_id"], r["email"], r["versions"], r["first_loaded_at"])
+           for r in current_partners(spark, scratch_dir, f"{scratch_dir}/out").collect()}
+    assert got == {"P1": (3, "X0", "old@example.test", 3, days[0]), "P2": (5, "Y", None, 1, days[1])}
+    assert {tuple(r) for r in refine_failure_values(spark, scratch_dir).collect()} == {
+        ("raw_partners", "tax_id", None, 1, days[3]), ("raw_partners", "tax_id", " ", 1, days[3]),
+        ("raw_inventory", "qty", "diez", 2, days[1]), ("raw_inventory", "qty", "Diez", 1, days[0]),
+    }
