@@ -56,7 +56,7 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_near_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with nearly the same text."""
-    return near_text.near_texts(_read(spark, folder, "documents"))
+    return near_text.near_texts(_read(spark, folder, "documents")).select("doc_id", "group_id", "kept")
 
 
 def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:

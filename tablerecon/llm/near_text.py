@@ -146,8 +146,9 @@ def _similar(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFram
 def near_texts(documents: DataFrame) -> DataFrame:
     """Group texts with a weighted similarity of at least 0.8, directly or in a chain.
 
-    Returns one row per row of ``documents``: ``doc_id``, ``group_id`` (the
-    smallest id of its group) and ``kept`` (whether that is its own). Equal
+    Returns one row per row of ``documents``: ``doc_id``, ``digest`` (MD5 of
+    the text), ``group_id`` (the smallest id of its group) and ``kept``
+    (whether that is its own). Equal
     texts are always in one group, empty ones too; words are compared without
     regard to case. A row with a null text or id is a group by itself. Rows
     that repeat an id and its text are one document. Other columns are ignored.
@@ -195,6 +196,23 @@ def near_texts(documents: DataFrame) -> DataFrame:
     groups = connected_components(links.union(more))
 
     named = distinct.join(groups, F.col("doc") == F.col("node"), "left").select("digest", F.coalesce("component", "doc").alias("group_id"))
-    found = sketches.select("doc_id", "digest").join(named, "digest").select("doc_id", "group_id")
-    apart = documents.where("doc_id is null or text is null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("doc_id").cast("long").alias("group_id"))
+    found = sketches.select("doc_id", "digest").join(named, "digest").select("doc_id", "digest", "group_id")
+    own = F.col("doc_id").cast("long")
+    apart = documents.where("doc_id is null or text is null").select(own.alias("doc_id"), F.unhex(F.md5("text")).alias("digest"), own.alias("group_id"))
     return found.union(apart).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("group_id")))
+
+
+def keep_one_of_each(documents: DataFrame) -> DataFrame:
+    """``documents`` without near copies: of each group the document with the
+    smallest id stays, once, with all its columns.
+
+    Rows with a null text or id all stay. Where one id has several texts, each
+    is judged by itself. The few rows that repeat both id and text are reduced
+    to one apart from the others, so whole texts aren't shuffled for them.
+    """
+    found = near_texts(documents).where("doc_id is not null and digest is not null")
+    texts = found.groupBy(F.col("doc_id").alias("of_id"), F.col("digest").alias("of_digest")).agg(F.bool_or("kept").alias("stays"), F.count("*").alias("times"))
+    texts = written(texts.where("times > 1 or not stays"))
+    same = (documents["doc_id"] == F.col("of_id")) & (F.unhex(F.md5(documents["text"])) == F.col("of_digest"))
+    repeated = documents.join(texts.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return documents.join(texts, same, "left_anti").union(repeated)

@@ -106,3 +106,12 @@ def test_no_pair_is_lost_between_cells():
 
 def test_no_vectors(spark):
     assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    a, b, c = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(1, a), (1, a), (2, f"{a} end"), (3, b), (4, b), (4, c), (5, None), (5, None), (None, a)]
+    docs = clashing(documents(spark, rows))
+    kept = near_text.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(1, a), (3, b), (4, c), (5, None), (5, None), (None, a)], key=str)
