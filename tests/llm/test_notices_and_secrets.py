@@ -83,6 +83,17 @@ def test_weak_parts_are_reported_only_beside_their_complement(spark):
     assert kinds == {0: ["access", "key_part", "endpoint_part"], 1: [], 2: ["access"], 3: ["access"]}
 
 
+def test_keys_right_after_an_equals_sign_are_found_and_masked(spark):
+    # Made up for the test, like all credentials in here.
+    lines = f"AWS_ACCESS_KEY_ID={ACCESS}\nAWS_SECRET_ACCESS_KEY={KEY}\nENDPOINT=https://store.example:9000\n"
+    docs = documents(spark, [(1, lines), (2, f"AWS_SECRET_ACCESS_KEY={KEY}")])
+    found = secrets.find_secrets(docs)
+    kinds = {r.doc_id: [secrets.KINDS[s.kind] for s in r.spans] for r in found.collect()}
+    assert kinds == {1: ["access", "key_part", "endpoint_part"], 2: []}
+    masked = {r.doc_id: r.text for r in secrets.redact(docs, found).collect()}
+    assert masked[1] == "AWS_ACCESS_KEY_ID=[secret]\nAWS_SECRET_ACCESS_KEY=[secret]\nENDPOINT=[secret]\n"
+
+
 def test_redaction_masks_spans_and_keeps_rows_and_columns(spark):
     texts = ["é password=hunter2hunter2, fine", f"a {'0123abcd' * 5} b {ACCESS} c", "clean", None, "token=" + "ab12" * 10 + " end"]
     docs = clashing(documents(spark, [*enumerate(texts), (2, "clean")]))
