@@ -143,6 +143,41 @@ def _similar(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFram
     return written(pairs.join(words("a"), "a").join(words("b"), "b").select("a", "b", "words_a", "words_b").mapInArrow(run, "a long, b long"))
 
 
+def _between(placed: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """Pairs ``a``, ``b`` of texts of different components that may be similar.
+
+    ``placed`` has the ``component`` of each ``doc`` in a bucket ``key``. Only
+    texts in a bucket with several components are read. Their runs are ordered
+    from the rarest on. What two texts share starts at some run, and neither
+    has more to share than its runs from there on weigh; so a pair is left out
+    only where that is too little for the similarity asked for.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, starts = flat_lists(batch.column("words"))
+            for doc, component, a, b in zip(batch.column("doc").to_pylist(), batch.column("component").to_pylist(), starts, starts[1:], strict=False):
+                hashes, weights = weighted_runs(words[a:b], rarity)
+                same = lambda value, size=len(hashes): np.full(size, value)
+                yield pa.RecordBatch.from_pydict({"doc": same(doc), "component": same(component), "run": hashes.view(np.int64), "weight": weights.astype(np.float64), "total": same(float(weights.sum(dtype=np.float64)))})
+
+    several = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    unsettled = placed.join(several, "key", "left_semi").select("doc", "component").distinct()
+    runs = written(texts.join(unsettled, "doc").select("doc", "component", "words").mapInArrow(run, "doc long, component long, run long, weight double, total double"))
+    # A run within one component can't be shared with another.
+    common = runs.groupBy("run").agg(F.count("*").alias("times"), F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    # From the commonest run back, which sums up in one pass.
+    onward = Window.partitionBy("doc").orderBy(F.desc("times"), F.desc("run")).rowsBetween(Window.unboundedPreceding, 0)
+    # Sums in another order differ in their last digits.
+    left = (F.sum("weight").over(onward) * 1.00001).alias("left")
+    ordered = runs.join(common.select("run", "times"), "run").select("doc", "component", "run", "total", left)
+    ordered = written(ordered.where(F.col("left") >= SIMILARITY * F.col("total")))
+    side = lambda name: ordered.select("run", *(F.col(c).alias(f"{c}_{name}") for c in ("doc", "component", "total", "left")))
+    enough = F.least("left_a", "left_b") >= SIMILARITY / (1 + SIMILARITY) * (F.col("total_a") + F.col("total_b"))
+    pairs = side("a").join(side("b"), "run").where((F.col("component_a") < F.col("component_b")) & enough)
+    return pairs.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct()
+
+
 def near_texts(documents: DataFrame) -> DataFrame:
     """Group texts with a weighted similarity of at least 0.8, directly or in a chain.
 
@@ -156,8 +191,9 @@ def near_texts(documents: DataFrame) -> DataFrame:
     Equal texts are compared once. In a bucket of texts with a common band,
     each is compared with the most central one, which shares the most bands
     with others, and then, unless the two are already connected, with its
-    neighbour in the bucket. So the pairs grow with the texts, not with the
-    square of a bucket.
+    neighbour in the bucket. That joins most groups with few pairs. Where a
+    bucket still holds several components, all pairs between them that can be
+    similar enough are compared too.
     """
     rarity, table = word_rarity(documents), draws()
 
@@ -185,15 +221,18 @@ def near_texts(documents: DataFrame) -> DataFrame:
     texts = written(hashed.join(wanted, "doc_id", "left_semi").groupBy(F.col("doc_id").alias("doc")).agg(F.first("words").alias("words")))
     links = _similar(to_hub, texts, rarity)
 
-    joined = connected_components(links)
-    placed = ranked.join(joined, F.col("doc") == F.col("node"), "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
+    def placed(links: DataFrame) -> DataFrame:
+        joined = connected_components(links)
+        return shared.join(joined, F.col("doc") == F.col("node"), "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
+
     # One text for each component in a bucket, then each beside the next one.
-    fewer = placed.groupBy("key", "component").agg(F.min("doc").alias("a"))
+    fewer = placed(links).groupBy("key", "component").agg(F.min("doc").alias("a"))
     following = fewer.select("a", F.lead("a").over(Window.partitionBy("key").orderBy("a")).alias("b"))
     beside = following.where("b is not null").distinct()
     beside = beside.join(to_hub, ["a", "b"], "left_anti")
-    more = _similar(beside, texts, rarity)
-    groups = connected_components(links.union(more))
+    links = links.union(_similar(beside, texts, rarity))
+    links = links.union(_similar(_between(written(placed(links)), texts, rarity), texts, rarity))
+    groups = connected_components(links)
 
     named = distinct.join(groups, F.col("doc") == F.col("node"), "left").select("digest", F.coalesce("component", "doc").alias("group_id"))
     found = sketches.select("doc_id", "digest").join(named, "digest").select("doc_id", "digest", "group_id")

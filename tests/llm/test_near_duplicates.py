@@ -4,6 +4,7 @@ import numpy as np
 
 from tablerecon.llm import near_text, near_vectors
 from tablerecon.llm.components import connected_components
+from tablerecon.llm.words import word_hashes
 from tests.llm.tables import clashing, documents, prose
 
 
@@ -61,6 +62,19 @@ def test_near_copies_are_grouped_and_others_are_not(spark):
     assert all(r.kept == (i == r.group_id) for i, r in found.items())
 
 
+def test_groups_of_texts_from_one_template_equal_all_pairs(spark):
+    template = prose(1, 400, 5000)
+    texts = {i: edited(template, i, 6) for i in range(100)}
+    texts |= {100 + i * 7 % 100: edited(texts[i], 100 + i, 7) for i in range(100)}
+    docs = documents(spark, list(texts.items()))
+    rarity = near_text.word_rarity(docs)
+    hashed = docs.select("doc_id", word_hashes(docs["text"]).alias("words")).collect()
+    weighted = {r.doc_id: near_text.weighted_runs(np.array(r.words, np.int32), rarity) for r in hashed}
+    pairs = [(a, b) for a in texts for b in texts if a < b and near_text.similarity(weighted[a], weighted[b]) >= 0.8]
+    found = {r.doc_id: r.group_id for r in near_text.near_texts(docs).collect()}
+    assert found == classes(pairs, texts)
+
+
 def test_odd_texts(spark):
     rows = [(1, None), (2, None), (3, ""), (4, ""), (5, " \n"), (6, "one two"), (7, "One  two"), (8, "one three"), (9, "same"), (9, "same"), (None, "same")]
     found = near_text.near_texts(documents(spark, rows)).collect()
