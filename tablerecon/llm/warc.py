@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tablerecon.scratch import scratch_folder, written
 
 VERSION = "WARC/1.1\r\n"
+#: What closes each record in a file.
+CLOSING = "\r\n\r\n"
 PAGES_PER_FILE = 2000
 #: Bytes in a range of the lowest level, ranges joined in each next level, and
 #: the top level, which holds a whole file.
@@ -20,7 +22,7 @@ RANGE, FAN_OUT, TOP = 1 << 18, 256, 3
 
 
 def page_records(pages: DataFrame, date: str = "2025-01-01T00:00:00Z") -> DataFrame:
-    """One WARC resource record for each page, without the version line.
+    """One WARC resource record for each page, without the line breaks that close it.
 
     Returns ``warc_file``, ``position`` (order in the file), ``record_id`` and
     ``record``. Files hold the pages of a range of ids. Null urls and bodies
@@ -39,24 +41,36 @@ def page_records(pages: DataFrame, date: str = "2025-01-01T00:00:00Z") -> DataFr
     }
     lines = [F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")) for name, value in headers.items()]
     number = F.coalesce(F.floor(F.col("page_id") / PAGES_PER_FILE), F.lit(-1)).cast("string")
-    return pages.select(F.concat(F.lit("pages-"), number, F.lit(".warc")).alias("warc_file"), F.col("page_id").alias("position"), identity.alias("record_id"), F.concat(*lines, F.lit("\r\n"), body).alias("record"))
+    return pages.select(F.concat(F.lit("pages-"), number, F.lit(".warc")).alias("warc_file"), F.col("page_id").alias("position"), identity.alias("record_id"), F.concat(F.lit(VERSION), *lines, F.lit("\r\n"), body).alias("record"))
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write records as uncompressed WARC files, one for each task, to a new folder."""
-    records.select(F.concat(F.lit(VERSION), "record").alias("value")).write.option("lineSep", "\r\n\r\n").text(path)
+    """Write records as uncompressed WARC files, in order, to a new folder.
+
+    Each ``warc_file`` is one file in a folder ``warc_file=<name>``.
+    """
+    ordered = records.repartition("warc_file").sortWithinPartitions("warc_file", "position", "record_id")
+    ordered.select("warc_file", F.col("record").alias("value")).write.partitionBy("warc_file").option("lineSep", CLOSING).text(path)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of uncompressed WARC files, in the form of ``page_records``.
+    """The records of uncompressed WARC files of any version, in the form of ``page_records``.
 
-    Large files are read in parts. A body that holds a version line counts as
-    two records, which changes no byte that the audit covers.
+    Files that ``write_warc`` wrote keep their names, others are named by file.
+    Large files are read in parts. A body with a blank line and ``WARC/`` after
+    it counts as two records, which changes no byte that the audit covers.
     """
-    lines = spark.read.option("lineSep", VERSION).text(path)
+    lines = spark.read.option("lineSep", f"{CLOSING}WARC/").text(path)
+    name = F.col("warc_file").cast("string") if "warc_file" in lines.columns else F.col("_metadata.file_name")
     place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
-    found = lines.select(F.col("_metadata.file_name").alias("warc_file"), place.alias("position"), F.regexp_replace("value", r"\r\n\r\n\z", "").alias("record"))
-    return found.where("length(record) > 0").select("warc_file", "position", F.regexp_extract("record", r"WARC-Record-ID: (\S+)", 1).alias("record_id"), "record")
+    whole = F.when(F.col("value").startswith("WARC/"), F.col("value")).otherwise(F.concat(F.lit("WARC/"), "value"))
+    found = lines.select(name.alias("warc_file"), place.alias("position"), whole.alias("record"))
+    # Only a file's last record still has its closing line breaks: it is longer by them than its header says.
+    head = F.substring_index("record", CLOSING, 1)
+    said = F.regexp_extract(head, r"(?i)\nContent-Length: *([0-9]+)", 1).try_cast("long")
+    closed = F.col("record").endswith(CLOSING) & (F.octet_length("record") == F.octet_length(head) + said + 2 * len(CLOSING))
+    record = F.when(closed, F.expr(f"left(record, length(record) - {len(CLOSING)})")).otherwise(F.col("record"))
+    return found.select("warc_file", "position", F.regexp_extract(head, r"WARC-Record-ID: *(\S+)", 1).alias("record_id"), record.alias("record"))
 
 
 def _joined(hashes: Column) -> Column:
@@ -73,7 +87,7 @@ def fixity_tree(records: DataFrame, path: str | None = None) -> str:
     spark = records.sparkSession
     path = path or scratch_folder(spark)
     record = F.coalesce("record", F.lit(""))
-    hashed = records.select("warc_file", "position", "record_id", F.octet_length(record).alias("length"), F.sha2(record, 256).alias("hash"))
+    hashed = records.select("warc_file", "position", "record_id", (F.octet_length(record) + len(CLOSING)).alias("length"), F.sha2(record, 256).alias("hash"))
     before = Window.partitionBy("warc_file").orderBy("position", "record_id", "hash").rowsBetween(Window.unboundedPreceding, -1)
     leaves = hashed.select("warc_file", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long").alias("node"), "record_id", "hash")
     leaves.write.parquet(f"{path}/level=0")

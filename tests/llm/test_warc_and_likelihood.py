@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -23,9 +24,8 @@ def test_files_are_read_back_as_written(spark, pages, scratch_dir):
     warc.write_warc(warc.page_records(clashing(pages)), f"{scratch_dir}/warc")
     read = warc.read_warc(spark, f"{scratch_dir}/warc")
     written = warc.page_records(pages)
-    # The reader takes trailing line breaks for the end of a record.
-    bare = lambda df: sorted((r.record_id, r.record.rstrip("\r\n")) for r in df.collect())
-    assert bare(read) == bare(written)
+    rows = lambda df: sorted((r.warc_file, r.record_id, r.record) for r in df.collect())
+    assert rows(read) == rows(written)
     assert faults(spark, read, warc.read_warc(spark, f"{scratch_dir}/warc")) == ([], [])
 
 
@@ -39,6 +39,29 @@ def test_audit_finds_each_kind_of_damage(spark, pages):
     assert {r.record_id for r in moved} == {f"<urn:page:{i}>" for i in range(2991, 4000)}
 
 
+def test_offsets_are_places_in_the_files(spark, pages, scratch_dir):
+    records = warc.page_records(pages.where("page_id < 2500"))
+    other = records.withColumn("record", F.when(F.col("position") % 400 == 399, F.translate("record", "p", "q")).otherwise(F.col("record")))
+    for name, replica in (("mine", records), ("theirs", other.where("position != 2490"))):
+        warc.write_warc(replica, f"{scratch_dir}/{name}")
+    trees = [warc.fixity_tree(warc.read_warc(spark, f"{scratch_dir}/{name}")) for name in ("mine", "theirs")]
+    found = warc.audit(spark, *trees).collect()
+    assert len(found) == 6 + 1 + 9
+    for r in found:
+        for name, offset in (("mine", r.byte_offset), ("theirs", r.replica_offset)):
+            if offset is not None:
+                (file,) = Path(scratch_dir, name, f"warc_file={r.warc_file}").glob("part-*")
+                assert file.read_bytes()[offset:].startswith(b"WARC/1.1\r\n")
+
+
+def test_any_version_is_read(spark, scratch_dir):
+    record = "WARC/{}\r\nWARC-Record-ID: <urn:page:{}>\r\nContent-Length: 4\r\n\r\nbody"
+    made = [record.format(version, i) for i, version in enumerate(["1.0", "1.1", "1.0"])]
+    Path(scratch_dir, "old.warc").write_bytes("".join(f"{r}\r\n\r\n" for r in made).encode())
+    read = warc.read_warc(spark, scratch_dir).orderBy("position").collect()
+    assert [(r.warc_file, r.record_id, r.record) for r in read] == [("old.warc", f"<urn:page:{i}>", r) for i, r in enumerate(made)]
+
+
 def test_empty_replicas(spark, pages):
     records = warc.page_records(pages.limit(0))
     assert faults(spark, records, records) == ([], [])
