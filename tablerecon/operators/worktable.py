@@ -4,9 +4,9 @@
 aggregates), then orders the result by a list of rules and numbers the rows.
 Without group columns the rows are copied as they are.
 
-Ordering and numbering use a global sort: Spark samples the sort keys to
-range-partition the rows, sorts each range in parallel, and numbers them with
-per-partition offsets, so no single task holds the whole table.
+Numbering deals the rows into ranges of the order, whose bounds are sampled
+once, sorts each range in parallel and adds up the ranges' row counts, so no
+single task holds the whole table and no copy of it is stored.
 """
 
 from __future__ import annotations
@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablerecon.operators.preview import check_columns
-from tablerecon.session import ensure_checkpoint_dir
+from tablerecon.scratch import written
+
+#: Rows sampled for each range of an order.
+SAMPLED = 40
 
 
 def order_column(column: str, direction: str | None) -> Column:
@@ -29,9 +32,6 @@ def order_column(column: str, direction: str | None) -> Column:
     return F.col(column).asc_nulls_last()
 
 
-_ORDINAL_BITS = 33  # monotonically_increasing_id: partition id above, ordinal below
-
-
 def _hashable(dtype: T.DataType) -> bool:
     if isinstance(dtype, T.MapType):
         return False
@@ -52,49 +52,80 @@ def row_tiebreak(df: DataFrame) -> Column:
     return F.xxhash64(*cols) if cols else F.lit(0)
 
 
+def _sorts_before(order: Sequence[tuple[str, str]], one: Column, other: Column) -> Column:
+    """Whether struct ``one`` comes before ``other`` by the rules; false where they tie."""
+    before = F.lit(False)
+    for i, (_, direction) in reversed(list(enumerate(order))):
+        a, b = one[f"k{i}"], other[f"k{i}"]
+        if direction == "DESC":
+            first = F.coalesce(a > b, a.isNull() & b.isNotNull())
+        else:
+            first = F.coalesce(a < b, a.isNotNull() & b.isNull())
+        before = first | (a.eqNullSafe(b) & before)
+    return before
+
+
+def range_of(df: DataFrame, order: Sequence[tuple[str, str]], ranges: int) -> Column:
+    """The number, from 0, of the range of the order that a row of ``df`` falls in.
+
+    The bounds are quantiles of the sort keys, read once from a seeded sample
+    of about ``SAMPLED`` rows a range and then fixed in the expression. So it gives a
+    row the same range wherever it is evaluated, and every row of a range
+    comes before those of the next one. Each row is placed by binary search.
+    """
+    keys = F.struct(*(F.col(c).alias(f"k{i}") for i, (c, _) in enumerate(order)))
+    rows = df.count() if ranges > 1 else 0
+    if not rows:
+        return F.lit(0)
+    share = SAMPLED * ranges / rows
+    sample = df if share >= 1 else df.sample(share, seed=7)
+    found = [r[0] for r in sample.orderBy(*(order_column(c, d) for c, d in order)).select(F.to_json(keys)).collect()]
+    cuts = sorted({len(found) * i // ranges for i in range(1, ranges)} - {0})
+    if not cuts:
+        return F.lit(0)
+    types = df.select(keys.alias("keys")).schema["keys"].dataType
+    bounds = F.from_json(F.lit("[" + ",".join(found[i] for i in cuts) + "]"), T.ArrayType(types))
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(cuts).bit_length()))))
+
+    def step(at: Column, size: Column) -> Column:
+        reached = F.exists(F.array(F.get(bounds, at + size - 1)), lambda bound: ~_sorts_before(order, keys, bound))
+        return F.when((at + size <= len(cuts)) & reached, at + size).otherwise(at)
+
+    return F.aggregate(steps, F.lit(0), step)
+
+
 def number_rows(
     df: DataFrame,
-    order: Sequence[Column],
+    order: Sequence[tuple[str, str]],
     name: str = "position",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add the 1-based place of each row in the order ``order``.
+    """Add the 1-based place of each row, ordered by rules ``(column, direction)``.
 
     A window without a partition clause would pull every row into one task.
-    Instead the rows are range-partitioned on the order into ``partitions``
-    ranges (default: ``spark.sql.shuffle.partitions``) and sorted within each;
+    Instead the rows are dealt into ranges of the order with fixed bounds
+    (:func:`range_of`), by default two for each of ``spark.sql.shuffle.partitions``,
+    and numbered within each. The row counts of the ranges, one row each,
+    become offsets that are broadcast back. Counts and rows read ``df``
+    separately, so nothing is copied; ``df`` should be cheap to read again.
+
     Rows with equal sort keys are further ordered by a hash of their values
     (:func:`row_tiebreak`), so a sort value shared by a third of the rows is
-    cut into many ranges rather than sent to one task; ties get no promised
-    order anyway. ``monotonically_increasing_id`` then gives each row its range and its
-    ordinal inside it. The per-range row counts (one row per range, so bounded
-    by the partition count, not the data) become offsets that are broadcast
-    back.
-
-    Range bounds come from a seeded sample, so two evaluations of the ranged
-    rows could cut different ranges. The tagged rows are therefore
-    checkpointed to the shared checkpoint folder once, and both the counts
-    and the numbered output read that copy; a lost executor cannot change it.
+    cut into many ranges rather than sent to one task. Only rows that are
+    equal throughout stay together.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = partitions or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
-    keys = [*order, F.col("__tie")]
-    ranged = df.withColumn("__tie", row_tiebreak(df)).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = ranged.withColumn("__id", F.monotonically_increasing_id()).select(
-        *columns,
-        F.shiftright(F.col("__id"), _ORDINAL_BITS).alias("__part"),
-        (F.col("__id").bitwiseAND(F.lit((1 << _ORDINAL_BITS) - 1))).alias("__ordinal"),
-    ).checkpoint(eager=True)
-    sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        "__part",
-        (F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("__n")).alias("__offset"),
-    )
-    return tagged.join(F.broadcast(offsets), "__part").select(
-        *columns, (F.col("__offset") + F.col("__ordinal") + 1).alias(name)
-    )
+    rules = [*order, ("__tie", "ASC")]
+    tied = df.withColumn("__tie", row_tiebreak(df))
+    ranged = tied.withColumn("__range", range_of(tied, rules, ranges))
+    running = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, 0)
+    sizes = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.select("__range", (F.sum("__n").over(running) - F.col("__n")).alias("__offset"))
+    within = Window.partitionBy("__range").orderBy(*(order_column(c, d) for c, d in rules))
+    placed = ranged.withColumn("__place", F.row_number().over(within))
+    return placed.join(F.broadcast(offsets), "__range", "left").select(*columns, (F.col("__offset") + F.col("__place")).alias(name))
 
 
 def work_table(
@@ -119,7 +150,7 @@ def work_table(
     check_columns(out, [c for c, _ in order_by], "order")
     if not order_by:
         return out
-    order = [order_column(c, d) for c, d in order_by]
     if position:
-        return number_rows(out, order)
-    return out.orderBy(*order)
+        # Numbering reads its input more than once; groups are few, rows are not copied.
+        return number_rows(written(out) if group_by else out, order_by)
+    return out.orderBy(*(order_column(c, d) for c, d in order_by))

@@ -1,43 +1,75 @@
 """Intermediate tables that cut a long plan and survive the loss of executors.
 
 A table written here is an ordinary Parquet folder under the session's shared
-checkpoint folder, so every executor can read it again at any time. The
-folders of one process are removed when that process ends.
+checkpoint folder, so every executor can read it again at any time. A job can
+discard a table once what follows from it is written; the rest are removed
+when the process ends.
 """
 
 from __future__ import annotations
 
 import atexit
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablerecon.session import checkpoint_root, unique_suffix
 
+#: Removes the shuffle files of a query once it has run.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-def _remove_at_exit(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    file_system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+_folder_of: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_made: dict[str, SparkSession] = {}
 
-    def remove() -> None:
-        try:
-            file_system.delete(target, True)
-        except Exception:  # the session's JVM may already have ended
-            return
 
-    atexit.register(remove)
+def _remove(path: str) -> None:
+    spark = _made.pop(path, None)
+    if spark is None:
+        return
+    try:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    except Exception:  # the session's JVM may already have ended
+        return
+
+
+@atexit.register
+def _remove_all() -> None:
+    for path in list(_made):
+        _remove(path)
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder name on shared storage, removed when this process ends."""
     path = f"{checkpoint_root(spark)}/tables/{unique_suffix()}"
-    _remove_at_exit(spark, path)
+    _made[path] = spark
     return path
 
 
 def written(df: DataFrame) -> DataFrame:
-    """``df`` computed once, written to shared storage and read back."""
+    """``df`` computed once, written to shared storage and read back.
+
+    The shuffle files it was made from are removed at once, since nothing
+    computes it again.
+    """
     spark = df.sparkSession
     path = scratch_folder(spark)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    before = spark.conf.get(_CLEAN_UP)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folder_of[table] = path
+    return table
+
+
+def discard(*tables: DataFrame | str) -> None:
+    """Remove tables that ``written`` returned, or folders from ``scratch_folder``.
+
+    Only for those that no result still to be computed reads. Anything else
+    than such a table or folder is left alone.
+    """
+    for table in tables:
+        _remove(table if isinstance(table, str) else _folder_of.get(table, ""))

@@ -69,7 +69,7 @@ def test_grouped_and_ordered_work_table(spark):
 
 def test_numbering_spans_many_partitions(spark):
     df = spark.range(0, 5000, 1, 13).select((F.col("id") * 7 % 5000).alias("v"))
-    rows = number_rows(df, [F.col("v").desc()]).collect()
+    rows = number_rows(df, [("v", "DESC")]).collect()
     assert sorted((r["position"], r["v"]) for r in rows) == [(i + 1, 4999 - i) for i in range(5000)]
 
 
@@ -79,7 +79,7 @@ def test_numbering_splits_a_heavily_repeated_sort_value(spark):
         F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(F.lit(-1)).alias("v"),
         F.col("id").alias("other"),
     )
-    numbered = number_rows(df, [F.col("v").asc()], partitions=8)
+    numbered = number_rows(df, [("v", "ASC")], partitions=8)
     rows = numbered.collect()
     assert sorted(r["position"] for r in rows) == list(range(1, 6001))
     by_position = [r["v"] for r in sorted(rows, key=lambda r: r["position"])]
@@ -129,7 +129,7 @@ def test_numbering_matches_a_python_sort(spark, values, descending):
     # Many ties and NULLs; the unique id makes the order total.
     rows = list(enumerate(values))
     df = spark.createDataFrame(rows, "id int, v int")
-    order = [order_column("v", "DESC" if descending else "ASC"), F.col("id").asc()]
+    order = [("v", "DESC" if descending else "ASC"), ("id", "ASC")]
     got = {r["id"]: r["position"] for r in number_rows(df, order, partitions=4).collect()}
 
     def sort_key(row):
@@ -149,3 +149,28 @@ def test_result_tables_are_named_after_the_analysis(spark):
     assert result_table_name("Conciliación Banco Q1") == "c_results_conciliacionBancoQ1"
     assert work_table_name("2 lados") == "w_table__2Lados"
     assert name_is_identifier("code") and not name_is_identifier("code\n")
+
+
+def test_numbering_stores_no_copy_and_repeats_itself(spark, scratch_dir):
+    path = f"{scratch_dir}/rows"
+    spark.range(3000).select(F.col("id"), (F.col("id") * 37 % 101).alias("v")).repartition(6).write.parquet(path)
+    rows = spark.read.parquet(path)
+    first = number_rows(rows, [("v", "DESC"), ("id", "ASC")], partitions=5)
+    # The rows are read from their own files, not from a checkpoint.
+    assert set(first.inputFiles()) == set(rows.inputFiles())
+    again = number_rows(rows.repartition(3), [("v", "DESC"), ("id", "ASC")], partitions=7)
+    assert sorted(first.collect()) == sorted(again.collect())
+
+
+def test_discarded_tables_are_removed_and_others_left_alone(spark, scratch_dir):
+    from pathlib import Path
+
+    from tablerecon.scratch import discard, written
+
+    mine = f"{scratch_dir}/mine"
+    spark.range(3).write.parquet(mine)
+    table = written(spark.range(5).repartition(2))
+    folder = Path(table.inputFiles()[0].removeprefix("file:")).parent
+    assert table.count() == 5 and folder.exists()
+    discard(table, spark.read.parquet(mine), mine)
+    assert not folder.exists() and Path(mine).exists()
