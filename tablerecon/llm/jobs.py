@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablerecon.llm import masked_lm, mixing, near_text, near_vectors, notices, quality, rules, secrets, tokens
+from tablerecon.llm import bit_planes, masked_lm, mixing, near_text, near_vectors, notices, quality, rules, secrets, token_files, tokens
 from tablerecon.llm.words import words_of
+from tablerecon.scratch import scratch_folder
 from tablerecon.sources.tables import table_path
 
 
@@ -69,3 +70,16 @@ def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     documents = _read(spark, folder, "documents")
     known = masked_lm.count_words(documents)
     return masked_lm.score(documents, known, masked_lm.train(documents, known))
+
+
+def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to binary files and read them back by key."""
+    documents, path = _read(spark, folder, "documents"), scratch_folder(spark)
+    token_files.write_token_files(documents, token_files.tokenizer_file(), path)
+    found = token_files.read_token_files(spark, path, documents.select("doc_id"))
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def cluster_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 16 centroids for every embedding, with exact distances."""
+    return bit_planes.cluster(_read(spark, folder, "embeddings"))
