@@ -51,12 +51,14 @@ def _siblings(node: Column) -> Column:
     return F.slice(F.array(*found), F.lit(1), F.col("steps"))
 
 
-def _proofs(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each node with its ``siblings`` up to the root of its tree, and this ``top``; and the roots alone.
-
-    ``nodes`` has ``tree``, ``place`` (from 0), ``size`` (nodes of the tree at
-    this level), ``node`` and ``row``, which is passed on. All blocks are
-    hashed at once, then their tops in the same way, until a tree is one block.
+def _proofs(nodes: DataFrame, joined: bool = False) -> DataFrame:
+    """Each node with its ``siblings`` up to the ``root``, and the ``subroot`` of its tree.
+
+    ``nodes`` has ``tree`` (from 1), ``place`` (from 0), ``size`` (nodes of the
+    tree at this level), ``node`` and ``row``, which is passed on. All blocks are
+    hashed at once, then their tops in the same way, until a tree is one
+    block. The trees' roots are then ``joined`` in one more tree. On the way
+    down each block, not each leaf, meets the siblings above it.
     """
     grouped = nodes.groupBy("tree", F.floor(F.col("place") / BLOCK).alias("block"))
     blocks = grouped.agg(F.max("size").alias("size"), F.sort_array(F.collect_list(F.struct("place", "node", "row"))).alias("members"))
@@ -65,16 +67,17 @@ def _proofs(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     for i in range(LEVELS):
         blocks = blocks.withColumn(f"level_{i + 1}", F.when(F.col("steps") > i, _parents(F.col(f"level_{i}"))))
     blocks = written(blocks.withColumn("node", F.coalesce(*(f"level_{i}" for i in range(LEVELS, -1, -1)))))
-    tops = blocks.select("tree", F.col("block").alias("place"), F.ceil(F.col("size") / BLOCK).alias("size"), "node", F.struct("block").alias("row"))
-    roots = tops.select("tree", F.col("node").alias("top"))
-    if blocks.where("block > 0").isEmpty():
-        above = tops.select("tree", F.col("place").alias("block"), F.expr("array_remove(array(named_struct('before', '', 'after', '')), named_struct('before', '', 'after', ''))").alias("higher"), F.col("node").alias("top"))
+    tops = blocks.select("tree", F.col("block").alias("place"), F.ceil(F.col("size") / BLOCK).alias("size"), "node", F.struct("tree", "block").alias("row"))
+    if not blocks.where("block > 0").isEmpty():
+        above = _proofs(tops, joined).select("row.*", F.col("siblings").alias("higher"), "subroot", "root")
+    elif not joined:
+        # One top for each tree: these are the nodes of the last tree.
+        last = tops.select(F.lit(1).alias("tree"), (F.col("tree") - 1).alias("place"), F.lit(tops.count()).alias("size"), "node", F.struct("tree", F.col("place").alias("block"), F.col("node").alias("subroot")).alias("row"))
+        above = _proofs(last, joined=True).select("row.*", F.col("siblings").alias("higher"), "root")
     else:
-        proofs, roots = _proofs(tops)
-        above = proofs.select("tree", "row.block", F.col("siblings").alias("higher"), "top")
-    below = blocks.drop("node").join(above, ["tree", "block"])
-    members = below.select("*", F.posexplode("rows").alias("at", "row"))
-    return members.select("tree", "row", F.concat(_siblings(F.col("at")), "higher").alias("siblings"), "top"), roots
+        above = tops.select("row.*", F.array().cast("array<struct<before:string,after:string>>").alias("higher"), F.col("node").alias("subroot"), F.col("node").alias("root"))
+    members = blocks.drop("node").join(above, ["tree", "block"]).select("*", F.posexplode("rows").alias("at", "row"))
+    return members.select("row", "subroot", "root", F.concat(_siblings(F.col("at")), "higher").alias("siblings"))
 
 
 def prove(leaves: DataFrame) -> DataFrame:
@@ -90,17 +93,15 @@ def prove(leaves: DataFrame) -> DataFrame:
     Whole texts are read once, for their hashes. Only these are shuffled, in
     blocks, so a language with most of the rows is spread over many tasks.
     """
-    own = leaves.columns
-    rows = written(leaves.select(F.struct(*own).alias("row"), "doc_id", "lang", "leaf"))
+    rows = written(leaves.select(F.struct("*").alias("row"), "doc_id", "lang", "leaf"))
     placed = written(number_rows(rows.withColumn("named", F.col("lang").isNotNull()), [("named", "ASC"), ("lang", "ASC"), ("doc_id", "ASC"), ("leaf", "ASC")]))
-    languages = placed.groupBy("named", "lang").agg(F.min("position").alias("first"), F.count("*").alias("size"))
-    trees = written(number_rows(written(languages), [("first", "ASC")], "tree"))
-    nodes = placed.join(trees.drop("named"), placed["lang"].eqNullSafe(trees["lang"])).select("tree", (F.col("position") - F.col("first")).alias("place"), "size", F.col("leaf").alias("node"), "row")
-    leaf_proofs, roots = _proofs(nodes)
-    discard(rows, placed)
-    upper = roots.select(F.lit(0).alias("tree"), (F.col("tree") - 1).alias("place"), F.lit(trees.count()).alias("size"), F.col("top").alias("node"), F.struct("tree").alias("row"))
-    upper = _proofs(upper)[0].select(F.col("row.tree").alias("tree"), F.col("siblings").alias("higher"), F.col("top").alias("root"))
-    return leaf_proofs.join(upper, "tree").select("row.*", F.col("top").alias("subroot"), "root", F.concat("siblings", "higher").alias("siblings"))
+    discard(rows)
+    languages = written(placed.groupBy("lang").agg(F.min("position").alias("first"), F.count("*").alias("size")))
+    trees = number_rows(languages, [("first", "ASC")], "tree").withColumnRenamed("lang", "tree_lang")
+    nodes = placed.join(trees, F.col("lang").eqNullSafe(F.col("tree_lang")))
+    proofs = _proofs(nodes.select("tree", (F.col("position") - F.col("first")).alias("place"), "size", F.col("leaf").alias("node"), "row"))
+    discard(placed, languages)
+    return proofs.select("row.*", "subroot", "root", "siblings")
 
 
 def proof_hash(siblings: Column) -> Column:
