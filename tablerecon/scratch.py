@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import atexit
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,20 +48,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def written(df: DataFrame) -> DataFrame:
-    """``df`` computed once, written to shared storage and read back.
-
-    The shuffle files it was made from are removed at once, since nothing
-    computes it again.
-    """
-    spark = df.sparkSession
-    path = scratch_folder(spark)
+@contextmanager
+def short_shuffles(spark: SparkSession) -> Iterator[None]:
+    """For writes: removes the shuffle files that a table was made from once it is complete."""
     before = spark.conf.get(_CLEAN_UP)
     spark.conf.set(_CLEAN_UP, "true")
     try:
-        df.write.parquet(path)
+        yield
     finally:
         spark.conf.set(_CLEAN_UP, before)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` computed once, written to shared storage and read back."""
+    spark = df.sparkSession
+    path = scratch_folder(spark)
+    with short_shuffles(spark):
+        df.write.parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     _folder_of[table] = path
     return table
