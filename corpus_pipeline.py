@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablerecon.llm import mixing, near_text, quality, secrets, tokens
 from tablerecon.llm.words import words_of
-from tablerecon.scratch import written
+from tablerecon.scratch import discard, written
 from tablerecon.sources.tables import table_path
 
 
@@ -56,5 +56,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the ``documents`` of a folder, each written before the next reads it."""
     docs = spark.read.parquet(table_path(folder, "documents"))
     for _, stage in STAGES[:-1]:
-        docs = written(stage(spark, docs, folder))
+        before, docs = docs, written(stage(spark, docs, folder))
+        discard(before)
     return STAGES[-1][1](spark, docs, folder)

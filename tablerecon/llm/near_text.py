@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablerecon.llm.components import connected_components
 from tablerecon.llm.words import flat_lists, word_hashes
-from tablerecon.scratch import written
+from tablerecon.scratch import discard, written
 
 RUN = 5
 SIMILARITY = 0.8
@@ -183,7 +183,7 @@ def near_texts(documents: DataFrame) -> DataFrame:
 
     Returns one row per row of ``documents``: ``doc_id``, ``digest`` (MD5 of
     the text), ``group_id`` (the smallest id of its group) and ``kept``
-    (whether that is its own). Equal
+    (true for one text of the group, which has that id). Equal
     texts are always in one group, empty ones too; words are compared without
     regard to case. A row with a null text or id is a group by itself. Rows
     that repeat an id and its text are one document. Other columns are ignored.
@@ -206,8 +206,10 @@ def near_texts(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     hashed = rows.select("doc_id", F.unhex(F.md5("text")).alias("digest"), word_hashes(F.col("text")).alias("words"))
     sketches = written(hashed.mapInArrow(sketch, "doc_id long, digest binary, keys array<long>"))
-    # Equal texts have equal keys, so any of them will do.
-    distinct = written(sketches.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.first("keys").alias("keys")))
+    # Equal texts have equal keys, so any of them will do. Each distinct text gets a
+    # number of its own, since one id may stand for several texts.
+    distinct = sketches.groupBy("digest").agg(F.min("doc_id").alias("least"), F.first("keys").alias("keys"))
+    distinct = written(distinct.withColumn("doc", F.monotonically_increasing_id()))
 
     buckets = distinct.select("doc", F.explode("keys").alias("key"))
     sizes = buckets.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
@@ -217,8 +219,9 @@ def near_texts(documents: DataFrame) -> DataFrame:
     hubs = ranked.groupBy("key").agg(F.max_by("doc", F.struct("rank", -F.col("doc"))).alias("b"))
     to_hub = ranked.join(hubs, "key").select(F.col("doc").alias("a"), "b").where("a != b").distinct()
 
-    wanted = central.select(F.col("doc").alias("doc_id"))
-    texts = written(hashed.join(wanted, "doc_id", "left_semi").groupBy(F.col("doc_id").alias("doc")).agg(F.first("words").alias("words")))
+    wanted = distinct.join(central, "doc", "left_semi").select("doc", F.col("least").alias("doc_id"), "digest")
+    # As many texts may be wanted as not, so the list of them isn't broadcast.
+    texts = written(hashed.join(wanted.hint("merge"), ["doc_id", "digest"]).groupBy("doc").agg(F.first("words").alias("words")))
     links = _similar(to_hub, texts, rarity)
 
     def placed(links: DataFrame) -> DataFrame:
@@ -232,13 +235,17 @@ def near_texts(documents: DataFrame) -> DataFrame:
     beside = beside.join(to_hub, ["a", "b"], "left_anti")
     links = links.union(_similar(beside, texts, rarity))
     links = links.union(_similar(_between(written(placed(links)), texts, rarity), texts, rarity))
+    discard(texts)
     groups = connected_components(links)
 
-    named = distinct.join(groups, F.col("doc") == F.col("node"), "left").select("digest", F.coalesce("component", "doc").alias("group_id"))
-    found = sketches.select("doc_id", "digest").join(named, "digest").select("doc_id", "digest", "group_id")
+    named = distinct.join(groups, F.col("doc") == F.col("node"), "left").select("digest", "least", F.coalesce("component", "doc").alias("component"))
+    named = written(named)
+    first = named.groupBy("component").agg(F.min(F.struct("least", F.col("digest").alias("of"))).alias("first"))
+    group = named.join(first, "component").select("digest", F.col("first.least").alias("group_id"), (F.col("digest") == F.col("first.of")).alias("leads"))
+    found = sketches.select("doc_id", "digest").join(group, "digest").select("doc_id", "digest", "group_id", (F.col("leads") & (F.col("doc_id") == F.col("group_id"))).alias("kept"))
     own = F.col("doc_id").cast("long")
-    apart = documents.where("doc_id is null or text is null").select(own.alias("doc_id"), F.unhex(F.md5("text")).alias("digest"), own.alias("group_id"))
-    return found.union(apart).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("group_id")))
+    apart = documents.where("doc_id is null or text is null").select(own.alias("doc_id"), F.unhex(F.md5("text")).alias("digest"), own.alias("group_id"), F.lit(True).alias("kept"))
+    return found.union(apart)
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
@@ -252,6 +259,9 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     found = near_texts(documents).where("doc_id is not null and digest is not null")
     texts = found.groupBy(F.col("doc_id").alias("of_id"), F.col("digest").alias("of_digest")).agg(F.bool_or("kept").alias("stays"), F.count("*").alias("times"))
     texts = written(texts.where("times > 1 or not stays"))
+    # Apart and mostly empty, so finding the rows that repeat needs no shuffle.
+    repeated = written(texts.where("stays").select("of_id", "of_digest"))
     same = (documents["doc_id"] == F.col("of_id")) & (F.unhex(F.md5(documents["text"])) == F.col("of_digest"))
-    repeated = documents.join(texts.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return documents.join(texts, same, "left_anti").union(repeated)
+    once = documents.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    # What goes grows with the corpus, so it isn't broadcast.
+    return documents.join(texts.hint("merge"), same, "left_anti").union(once)

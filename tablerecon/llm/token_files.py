@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,11 +29,11 @@ from tokenizers import Tokenizer
 from tablerecon.operators.worktable import range_of
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 #: Keys in one part of the index.
 PART_KEYS = 100_000
 #: Characters encoded at once, and distinct words whose ids a worker keeps.
-CHUNK, KNOWN = 2_000_000, 1_000_000
+CHUNK, KNOWN = 2_000_000, 600_000
 
 _WHITE = "\\t-\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}"
 #: A space within a run of white space, where the tokenizer may join it to either side.
@@ -64,10 +65,10 @@ class Encoder:
             self.known.clear()
         new = [p for p in dict.fromkeys(pieces) if p not in self.known]
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, self.type).tobytes()
-        return [self.known[p] for p in pieces]
+            self.known[piece] = array(self.type.char, found.ids).tobytes()
+        return list(map(self.known.__getitem__, pieces))
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as bytes."""
         pieces = pc.split_pattern(texts, " ")
         starts = pieces.offsets.to_numpy()
@@ -78,17 +79,12 @@ class Encoder:
         # The first piece of a text has no space before it.
         firsts = [distinct[c] for c in codes[starts[:-1]]]
         codes[starts[:-1]] = len(distinct) + np.arange(len(firsts))
-        found = self._ids([f" {w}" for w in distinct] + firsts)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.type.itemsize
-        flat = np.frombuffer(b"".join(found), self.type)
-        lengths = sizes[codes]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        at = np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], lengths) + np.arange(ends[-1])
-        ids, ends = flat[at], ends[starts]
-        out = [ids[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)]
-        for i in np.flatnonzero(pc.match_substring_regex(texts, _INNER_SPACE)):
-            whole = self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False)
-            out[i] = np.array(whole.ids, self.type).tobytes()
+        found = pa.array(self._ids([f" {w}" for w in distinct] + firsts), pa.binary()).take(pa.array(codes))
+        out = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), found), b"")
+        unsure = pc.match_substring_regex(texts, _INNER_SPACE)
+        if pc.any(unsure).as_py():
+            whole = self.tokenizer.encode_batch_fast(texts.filter(unsure).to_pylist(), add_special_tokens=False)
+            out = pc.replace_with_mask(out, unsure, pa.array([array(self.type.char, w.ids).tobytes() for w in whole], pa.binary()))
         return out
 
 
@@ -134,11 +130,11 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, shard_byt
                 rows = batch.slice(start, end - start)
                 about = np.zeros(end - start, _stored_documents(type_))
                 about["doc_id"] = rows.column("doc_id").fill_null(0)
-                about["length"] = np.fromiter(map(len, ids), np.int64, len(ids)) // type_.itemsize + 1
+                about["length"] = pc.binary_length(ids).to_numpy() // type_.itemsize + 1
                 about["named"] = rows.column("doc_id").is_valid()
                 cut = about.dtype.itemsize - type_.itemsize
                 described = [r.tobytes()[:cut] for r in about]
-                yield pa.RecordBatch.from_pydict({"shard": rows.column("shard"), "doc_id": rows.column("doc_id"), "tie": rows.column("tie"), "ids": pa.array(ids, pa.binary()), "documents": pa.array(described, pa.binary())})
+                yield pa.RecordBatch.from_pydict({"shard": rows.column("shard"), "doc_id": rows.column("doc_id"), "tie": rows.column("tie"), "ids": ids, "documents": pa.array(described, pa.binary())})
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("tie", F.xxhash64("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0

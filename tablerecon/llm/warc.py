@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablerecon.scratch import scratch_folder, written
+from tablerecon.scratch import scratch_folder, short_shuffles, written
 
 VERSION = "WARC/1.1\r\n"
 #: What closes each record in a file.
 CLOSING = "\r\n\r\n"
 PAGES_PER_FILE = 2000
+#: Files over which pages without an id are spread.
+LOOSE_FILES = 1000
 #: Bytes in a range of the lowest level, ranges joined in each next level, and
 #: the top level, which holds a whole file.
 RANGE, FAN_OUT, TOP = 1 << 18, 256, 3
@@ -25,8 +27,8 @@ def page_records(pages: DataFrame, date: str = "2025-01-01T00:00:00Z") -> DataFr
     """One WARC resource record for each page, without the line breaks that close it.
 
     Returns ``warc_file``, ``position`` (order in the file), ``record_id`` and
-    ``record``. Files hold the pages of a range of ids. Null urls and bodies
-    count as empty.
+    ``record``. Files hold the pages of a range of ids; pages without an id are
+    dealt to files of their own by content. Null urls and bodies count as empty.
     """
     identity = F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")), F.lit(">"))
     body = F.coalesce("html", F.lit(""))
@@ -40,7 +42,8 @@ def page_records(pages: DataFrame, date: str = "2025-01-01T00:00:00Z") -> DataFr
         "Content-Length": F.octet_length(body).cast("string"),
     }
     lines = [F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")) for name, value in headers.items()]
-    number = F.coalesce(F.floor(F.col("page_id") / PAGES_PER_FILE), F.lit(-1)).cast("string")
+    loose = -1 - F.pmod(F.xxhash64("url", "html"), F.lit(LOOSE_FILES))
+    number = F.coalesce(F.floor(F.col("page_id") / PAGES_PER_FILE), loose).cast("string")
     return pages.select(F.concat(F.lit("pages-"), number, F.lit(".warc")).alias("warc_file"), F.col("page_id").alias("position"), identity.alias("record_id"), F.concat(F.lit(VERSION), *lines, F.lit("\r\n"), body).alias("record"))
 
 
@@ -49,8 +52,9 @@ def write_warc(records: DataFrame, path: str) -> None:
 
     Each ``warc_file`` is one file in a folder ``warc_file=<name>``.
     """
-    ordered = records.repartition("warc_file").sortWithinPartitions("warc_file", "position", "record_id")
-    ordered.select("warc_file", F.col("record").alias("value")).write.partitionBy("warc_file").option("lineSep", CLOSING).text(path)
+    ordered = records.repartition("warc_file").sortWithinPartitions("warc_file", "position", "record_id", F.xxhash64("record"))
+    with short_shuffles(records.sparkSession):
+        ordered.select("warc_file", F.col("record").alias("value")).write.partitionBy("warc_file").option("lineSep", CLOSING).text(path)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -90,11 +94,13 @@ def fixity_tree(records: DataFrame, path: str | None = None) -> str:
     hashed = records.select("warc_file", "position", "record_id", (F.octet_length(record) + len(CLOSING)).alias("length"), F.sha2(record, 256).alias("hash"))
     before = Window.partitionBy("warc_file").orderBy("position", "record_id", "hash").rowsBetween(Window.unboundedPreceding, -1)
     leaves = hashed.select("warc_file", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long").alias("node"), "record_id", "hash")
-    leaves.write.parquet(f"{path}/level=0")
-    for level in range(1, TOP + 1):
-        below = spark.read.parquet(f"{path}/level={level - 1}")
-        node = F.lit(0) if level == TOP else F.floor(F.col("node") / (RANGE if level == 1 else FAN_OUT))
-        below.groupBy("warc_file", node.cast("long").alias("parent")).agg(_joined(F.struct("node", "hash")).alias("hash")).withColumnRenamed("parent", "node").write.parquet(f"{path}/level={level}")
+    with short_shuffles(spark):
+        leaves.write.parquet(f"{path}/level=0")
+        for level in range(1, TOP + 1):
+            below = spark.read.parquet(f"{path}/level={level - 1}")
+            node = F.lit(0) if level == TOP else F.floor(F.col("node") / (RANGE if level == 1 else FAN_OUT))
+            parents = below.groupBy("warc_file", node.cast("long").alias("parent")).agg(_joined(F.struct("node", "hash")).alias("hash"))
+            parents.withColumnRenamed("parent", "node").write.parquet(f"{path}/level={level}")
     return path
 
 

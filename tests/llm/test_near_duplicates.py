@@ -129,3 +129,14 @@ def test_one_document_of_each_group_stays(spark):
     kept = near_text.keep_one_of_each(docs)
     assert kept.columns == docs.columns
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(1, a), (3, b), (4, c), (5, None), (5, None), (None, a)], key=str)
+
+
+def test_an_id_with_two_texts_loses_neither_in_any_row_order(spark):
+    text, other = prose(1, 80), prose(2, 80)
+    near = text + " more"
+    rows = [(1, near), (2, other), (2, text)]
+    for order in ([0, 1, 2], [2, 1, 0], [1, 0, 2]):
+        left = near_text.keep_one_of_each(documents(spark, [rows[i] for i in order])).collect()
+        assert sorted((r["doc_id"], r["text"]) for r in left) == sorted([(1, near), (2, other)])
+    both = near_text.keep_one_of_each(documents(spark, [(3, text), (3, near), (3, text), (4, None)])).collect()
+    assert sorted(r["doc_id"] for r in both) == [3, 4]
