@@ -16,7 +16,7 @@ from tablerecon.session import output_root
 from tablerecon.sources.sinks import latest_snapshot, write_snapshot
 from tablerecon.sources.tables import column_inventory as list_columns
 from tablerecon.sources.tables import read_table
-from tablerecon.sources.tables import table_inventory as list_tables
+from tablerecon.sources.tables import stored_tables, table_inventory as list_tables
 
 REGISTRY = "column_registry"
 SYNCED_TABLES = ("ledger_entries", "bank_lines", "raw_inventory", "raw_partners")
@@ -118,7 +118,5 @@ def column_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The project's base tables by name, sorted, valid names only."""
-    for t in FOLDER_TABLES:
-        read_table(spark, data_dir, t)  # a missing table fails here
-    return list_tables(spark, FOLDER_TABLES)
+    """The project's base tables that the data folder holds, sorted, valid names only."""
+    return list_tables(stored_tables(spark, data_dir).where(F.col("name").isin(*FOLDER_TABLES)))

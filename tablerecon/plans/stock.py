@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablerecon.functions.text import blank_to_null, camel_identifier
 from tablerecon.operators import refine as R
-from tablerecon.sources.sinks import write_table
+from tablerecon.sources.sinks import merge_by_key, write_table
 from tablerecon.sources.tables import read_table
 from tablerecon.session import output_root
 
@@ -244,8 +244,9 @@ def current_partners(spark: SparkSession, data_dir: str, out_dir: str | None = N
     the number of valid rows and the first load, written as ``current_partners``.
 
     The record depends only on the rows of its own key, not on the order of
-    loads, so a later load changes only the keys it holds and a rerun changes
-    nothing. Rows are merged map-side first, so a hot key stays small.
+    loads. A later load rewrites only the parts of the table that hold its
+    keys, and a rerun writes nothing. Rows are merged map-side first, so a hot
+    key stays small.
     """
     specs = R.table_config(_config(spark, data_dir), PARTNERS)
     refined = R.refine(read_table(spark, data_dir, PARTNERS), specs, PARTNERS, passthrough=[ROW_ID, "loaded_at"])
@@ -257,7 +258,7 @@ def current_partners(spark: SparkSession, data_dir: str, out_dir: str | None = N
         F.min("loaded_at").alias("first_loaded_at"),
     )
     current = merged.select("human_key", "newest.*", "versions", "first_loaded_at")
-    return write_table(current, f"{out_dir or output_root(spark)}/current_partners")
+    return merge_by_key(current, "human_key", f"{out_dir or output_root(spark)}/current_partners")
 
 
 def refine_failure_values(spark: SparkSession, data_dir: str) -> DataFrame:

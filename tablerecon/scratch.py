@@ -41,9 +41,9 @@ def _remove_all() -> None:
         _remove(path)
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder name on shared storage, removed when this process ends."""
-    path = f"{checkpoint_root(spark)}/tables/{unique_suffix()}"
+def scratch_folder(spark: SparkSession, root: str | None = None) -> str:
+    """A new folder name on shared storage, or under ``root``, removed when this process ends."""
+    path = f"{root or checkpoint_root(spark) + '/tables'}/{unique_suffix()}"
     _made[path] = spark
     return path
 

@@ -11,11 +11,11 @@ import os
 from collections.abc import Sequence
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablerecon.functions.text import name_is_identifier
+from tablerecon.functions.text import is_identifier, name_is_identifier
 
 # Schemas already inferred for local Parquet paths, keyed by path, modification
 # time and size, so reopening an unchanged table skips the footer-reading job.
@@ -80,10 +80,23 @@ def column_inventory(spark: SparkSession, tables: dict[str, DataFrame], identifi
     return spark.createDataFrame(rows, "table_name string, ordinal int, column_name string")
 
 
-def table_inventory(spark: SparkSession, names: Sequence[str], identifiers_only: bool = True) -> DataFrame:
-    """Sorted base-table names with their 1-based ``position``."""
-    kept = sorted(n for n in dict.fromkeys(names) if not identifiers_only or name_is_identifier(n))
-    return spark.createDataFrame(list(zip(kept, range(1, len(kept) + 1))), "table_name string, position int")
+def stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``name`` of every table in a data folder, found by listing the folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    listed = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [entry.getPath().getName() for entry in listed]
+    return spark.createDataFrame([(n.removesuffix(".parquet"),) for n in names if n.endswith(".parquet")], "name string")
+
+
+def table_inventory(names: DataFrame, identifiers_only: bool = True) -> DataFrame:
+    """Base tables sorted by name with their 1-based ``position``.
+
+    ``names`` comes from ``stored_tables`` or ``catalog_tables``. Names that
+    are not plain identifiers are left out unless ``identifiers_only`` is false.
+    """
+    kept = names.where(is_identifier(F.col("name"))) if identifiers_only else names
+    # One namespace's table names fit one task.
+    return kept.distinct().select(F.col("name").alias("table_name"), F.row_number().over(Window.orderBy("name")).alias("position"))
 
 
 def folder_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
