@@ -6,6 +6,7 @@ table take ``out_dir`` (default: the session's output root, see
 
 * :mod:`.ledger`: reconciling ledger entries against bank statement lines.
 * :mod:`.matching`: proposed matches, changes between cut-offs, fitting columns.
+* :mod:`.settlement`: settling open lines one to one, mistyped and quoted references, control totals.
 * :mod:`.requests`: stored reconciliation requests (parsing, checks, batch runs).
 * :mod:`.stock`: refining raw stock and partner loads from the ingest config.
 * :mod:`.columns`: the column registry and table and column inventories.
