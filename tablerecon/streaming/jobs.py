@@ -105,8 +105,9 @@ def ledger_rows_for_batch(
     A semi join with the batch's refs. Adaptive execution chooses from measured
     sizes whether to broadcast them, so a small batch never sorts the ledger.
     """
-    refs = lines.select(F.col(line_key).alias("__ref")).where(F.col("__ref").isNotNull()).distinct()
-    return ledger.join(refs, ledger[ledger_key] == refs["__ref"], "left_semi")
+    line_type, ledger_type = lines.schema[line_key].dataType, ledger.schema[ledger_key].dataType
+    refs = lines.select(comparable_key(F.col(line_key), line_type, ledger_type).alias("__ref")).where("__ref is not null").distinct()
+    return ledger.join(refs, comparable_key(ledger[ledger_key], ledger_type, line_type) == refs["__ref"], "left_semi")
 
 
 def start_batch_matcher(

@@ -222,3 +222,12 @@ def test_status_counts_laws_over_odd_rows(spark):
     refined = stock.refine_table(spark, odd, "raw_inventory")
     assert refined.count() == read_table(spark, odd, "raw_inventory").count()
     assert refined.filter(F.col("is_valid") != (F.size("errors") == 0)).count() == 0
+
+
+def test_a_text_reference_meets_a_numeric_key_in_a_batch(spark):
+    lines = spark.createDataFrame([(1, "7", 2.0), (2, "abc", 3.0), (3, None, 4.0)], "line_id long, entry_ref string, total double")
+    ledger = spark.createDataFrame([(7, 5.0), (8, 6.0)], "entry_id long, amount double")
+    book = ledger_rows_for_batch(lines, ledger)
+    assert [r["entry_id"] for r in book.collect()] == [7]
+    found = {r["line_id"]: (r["match_status"], r["amount"]) for r in match_bank_stream(lines, book).collect()}
+    assert found == {1: ("both", 5.0), 2: ("only_b", None), 3: ("only_b", None)}
