@@ -9,7 +9,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: times carry no zone, adaptive execution
@@ -71,17 +70,5 @@ def checkpoint_root(spark: SparkSession) -> str:
     return own
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a shared folder to write to."""
-    root = checkpoint_root(spark)
-    try:
-        spark.sparkContext.setCheckpointDir(root + "/rdd")
-    except (AttributeError, PySparkNotImplementedError):
-        # Spark Connect has no SparkContext here; its server checkpoints to
-        # the folder named by spark.checkpoint.dir.
-        pass
-    return root
-
-
 def unique_suffix() -> str:
     return uuid.uuid4().hex[:12]
