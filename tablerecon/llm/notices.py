@@ -29,6 +29,15 @@ NOTICES = {
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "licensed under the creative commons attribution": "cc",
     "all rights reserved unauthorized copying of this file": "proprietary",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis": "apache",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "this program and the accompanying materials are made available under the terms of the eclipse public license": "epl",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "in no event will the authors be held liable for any damages arising from the use of this software": "zlib",
+    "you should have received a copy of the gnu lesser general public license along with this library": "lgpl",
+    "you should have received a copy of the gnu affero general public license along with this program": "agpl",
 }
 #: A notice may differ by one character in this many.
 LETTERS_PER_ERROR = 12
@@ -44,7 +53,7 @@ def _parts(notice: str, errors: int) -> list[tuple[int, str]]:
 
 
 @lru_cache(maxsize=1)
-def _search() -> tuple[ahocorasick.Automaton, dict]:
+def _search() -> tuple[ahocorasick.Automaton, dict, dict]:
     seeds, patterns = {}, {}
     for notice, label in NOTICES.items():
         errors = len(notice) // LETTERS_PER_ERROR
@@ -55,33 +64,44 @@ def _search() -> tuple[ahocorasick.Automaton, dict]:
     for part, owners in seeds.items():
         machine.add_word(part, (len(part), owners))
     machine.make_automaton()
-    return machine, patterns
+    triples = {notice: [notice[i : i + 3] for i in range(len(notice) - 2)] for notice in NOTICES}
+    return machine, patterns, triples
 
 
 def altered_notices(words: str) -> list[tuple[str, int, int, int]]:
     """Notices in a text of lower-case words with single spaces between them.
 
-    Returns label, start, end and number of errors of each, in order. A
-    candidate is the stretch that a seed's place allows; candidates of one
-    notice that overlap are joined, so no stretch is searched twice.
+    Returns label, start, end and number of errors of each, in order. Every
+    part found whole says where its notice would start, and only there is it
+    searched, once per place. An error breaks three runs of three characters at
+    most, so a place that lacks more of them can't hold the notice and is
+    passed over. Where spans of one notice overlap, the one with fewest errors
+    stays.
     """
-    machine, patterns = _search()
-    stretches: dict[str, list[list[int]]] = {}
+    machine, patterns, triples = _search()
+    spans: dict[str, list[tuple[str, int, int, int]]] = {notice: [] for notice in patterns}
+    tried: dict[str, int] = {}
     for last, (length, owners) in machine.iter(words):
         for notice, offset in owners:
-            slack = 2 * patterns[notice][1] + 1
-            start = max(0, last + 1 - length - offset - slack)
-            end = min(len(words), last + 1 - length - offset + len(notice) + slack)
-            found = stretches.setdefault(notice, [])
-            if found and start <= found[-1][1]:
-                found[-1][1] = max(end, found[-1][1])
-            else:
-                found.append([start, end])
-    spans = []
-    for notice, found in stretches.items():
-        label, _, pattern = patterns[notice]
-        spans += [(label, m.start(), m.end(), sum(m.fuzzy_counts)) for start, end in found for m in pattern.finditer(words, start, end)]
-    return sorted(spans, key=lambda s: (s[1], s[2], s[0]))
+            label, errors, pattern = patterns[notice]
+            found, start = spans[notice], last + 1 - length - offset
+            if start == tried.get(notice) or (found and abs(start - found[-1][1]) <= errors):
+                continue
+            tried[notice] = start
+            slack = 2 * errors + 1
+            low, high = max(0, start - slack), start + len(notice) + slack
+            here = words[low:high]
+            if sum(t in here for t in triples[notice]) < len(triples[notice]) - 3 * errors:
+                continue
+            match = pattern.search(words, low, high)
+            if match is None:
+                continue
+            span = (label, match.start(), match.end(), sum(match.fuzzy_counts))
+            if not found or span[1] >= found[-1][2]:
+                found.append(span)
+            elif span[3] < found[-1][3]:
+                found[-1] = span
+    return sorted((s for found in spans.values() for s in found), key=lambda s: (s[1], s[2], s[0]))
 
 
 def scan(text: str | None) -> dict:

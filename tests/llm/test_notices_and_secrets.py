@@ -1,5 +1,6 @@
 """All credentials in here are made up for the tests."""
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -42,6 +43,37 @@ def test_notices_equal_a_search_without_seeds():
         assert [(a, b) for label, a, b, _ in notices.altered_notices(text) if label == "mit"] == expected
 
 
+def test_notices_side_by_side_are_all_found():
+    words = " ".join(re.findall("[a-z]+", NOTICE.lower()))
+    altered = words.replace("hereby", "herby").replace("charge", "charges")
+    for texts in ([altered, words], [words, altered], [altered, altered, words, words, altered]):
+        found = notices.altered_notices(" ".join(texts))
+        expected, at = [], 0
+        for text in texts:
+            expected.append(("mit", at, at + len(text), 2 if text == altered else 0))
+            at += len(text) + 1
+        assert found == expected
+
+
+def test_every_copy_of_a_notice_in_a_long_text_is_found():
+    words = " ".join(re.findall("[a-z]+", NOTICE.lower()))
+    assert len(notices.altered_notices(" ".join([words] * 2000))) == 2000
+
+
+def test_phrase_places_equal_a_plain_search():
+    draw = random.Random(4)
+    pieces = ["MIT", "license", "Apache", "general", "public", "License;", "é", "mit-license", "\n"]
+    for _ in range(200):
+        text = " ".join(draw.choice(pieces) for _ in range(draw.randrange(40)))
+        words = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        places = [(i, label) for phrase, label in notices.PHRASES.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()]
+        starts = sorted(i for i, _ in places)
+        expected = (",".join(sorted({label for _, label in places})), len(places), starts[0] if starts else None, starts[-1] if starts else None)
+        found = notices.scan(text)
+        assert (found["base_labels"], found["n_base"], found["first_word"], found["last_word"]) == expected
+        assert found["n_words"] == len(words)
+
+
 def test_notices_of_a_table(spark):
     rows = [(1, "mit license"), (1, "mit license"), (2, None), (None, ""), (3, "é " * 5)]
     found = notices.find_notices(clashing(documents(spark, rows))).collect()
