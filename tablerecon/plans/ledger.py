@@ -14,7 +14,7 @@ from datetime import date
 from decimal import Decimal
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablerecon.functions.methods import math_tolerance
@@ -310,6 +310,35 @@ def unmatched_aging(spark: SparkSession, data_dir: str, as_of: date = date(2026,
     )
 
 
+def open_items_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open ledger entries rolled forward month by month, per account and currency.
+
+    An entry is open from its posting until the first bank line that quotes it.
+    Every entry adds to the month it is posted in and is taken off in the month
+    it is settled in, so only monthly sums are put in order.
+    """
+    ledger, bank = sides(spark, data_dir)
+    paid = bank.where(F.col(BANK_KEY).isNotNull()).groupBy(F.col(BANK_KEY).alias("ref")).agg(F.min("value_at").alias("paid_at"))
+    entries = ledger.where(F.col(LEDGER_KEY).isNotNull()).dropDuplicates([LEDGER_KEY])
+    entries = entries.join(paid, entries[LEDGER_KEY] == paid["ref"], "left")
+    # A line dated before the posting settles the entry as soon as it is posted.
+    settled_at = F.when(F.col("paid_at").isNotNull(), F.greatest("paid_at", "posted_at"))
+    move = lambda moment, sign: F.struct(F.to_date(F.date_trunc("month", moment)).alias("month"), F.lit(sign).alias("sign"))
+    moves = entries.select("account_code", F.upper(strip(F.col("currency"))).alias("currency"), "amount", F.explode(F.array(move(F.col("posted_at"), 1), move(settled_at, -1))).alias("m"))
+    by_month = moves.where("m.month is not null").groupBy("account_code", "currency", F.col("m.month").alias("month")).agg(
+        F.count_if(F.col("m.sign") == 1).alias("posted"),
+        F.count_if(F.col("m.sign") == -1).alias("settled"),
+        F.sum(F.col("amount") * F.col("m.sign")).alias("moved"),
+        F.sum(F.when(F.col("amount").isNotNull(), F.col("m.sign")).otherwise(0)).alias("priced"),
+    )
+    so_far = Window.partitionBy("account_code", "currency").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closing = F.sum(F.col("posted") - F.col("settled")).over(so_far)
+    amount = F.when(F.sum("priced").over(so_far) > 0, F.sum("moved").over(so_far)).cast("decimal(28,2)")
+    rolled = by_month.select("account_code", "currency", "month", "posted", "settled", closing.alias("closing"), amount.alias("closing_amount"))
+    opening = (F.col("closing") - F.col("posted") + F.col("settled")).alias("opening")
+    return rolled.select("account_code", "currency", "month", opening, "posted", "settled", "closing", "closing_amount")
+
+
 def _age_bucket(moment: str, as_of: date):
     age = F.datediff(F.lit(as_of), F.to_date(moment))
     bucket = F.lit(AGING_LAST)

@@ -11,10 +11,10 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablerecon.functions.text import blank_to_null, camel_identifier
+from tablerecon.functions.text import blank_to_null, camel_identifier, to_text
 from tablerecon.operators import refine as R
 from tablerecon.sources.sinks import merge_by_key, write_table
 from tablerecon.sources.tables import read_table
@@ -28,6 +28,9 @@ ROW_ID = "load_seq"
 # Raw columns a quarantined stock row keeps, so it can be fixed at the source.
 INVENTORY_RAW = ("site", "code", "weight", "active", "tags", "received_on", "unit_price", "category", "region")
 
+# Refined columns whose changes are logged from load to load.
+STOCK_ATTRIBUTES = ("weight", "active", "tags", "received_on", "unit_price", "category", "region")
+
 
 def _config(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CONFIG)
@@ -67,6 +70,32 @@ def refine_raw_partners(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_table(refine_table(spark, data_dir, PARTNERS), refined_path(root, PARTNERS))
 
 
+def stock_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each load changed on a stock item already known, attribute by attribute.
+
+    Each valid row is compared with the item's row before it. Rows are put in
+    order within a day; a day's first row is compared with the last one of the
+    item's day before. So an item that is loaded very often is no single task.
+    """
+    config = R.table_config(_config(spark, data_dir), INVENTORY)
+    R.check_gate(config, INVENTORY)
+    refined = R.refine(read_table(spark, data_dir, INVENTORY), config, INVENTORY, passthrough=[ROW_ID, "loaded_at"]).where("is_valid")
+    attributes = [c for c in STOCK_ATTRIBUTES if c in refined.columns]
+    known = F.struct("loaded_at", ROW_ID, *attributes)
+    rows = refined.select("human_key", F.to_date("loaded_at").alias("day"), known.alias("new"))
+    days = rows.groupBy("human_key", "day").agg(F.max_by("new", F.struct("new.loaded_at", f"new.{ROW_ID}")).alias("last"))
+    days = days.withColumn("day_before", F.lag("last").over(Window.partitionBy("human_key").orderBy("day"))).drop("last")
+    in_day = Window.partitionBy("human_key", "day").orderBy("new.loaded_at", f"new.{ROW_ID}")
+    pairs = rows.withColumn("old", F.lag("new").over(in_day)).join(days, ["human_key", "day"]).withColumn("old", F.coalesce("old", "day_before"))
+    change = lambda c: F.when(
+        ~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")),
+        F.struct(F.lit(c).alias("attribute"), to_text(F.col(f"old.{c}")).alias("old_value"), to_text(F.col(f"new.{c}")).alias("new_value")),
+    )
+    changes = F.explode(F.array_compact(F.array(*(change(c) for c in attributes)))).alias("change")
+    changed = pairs.where("old is not null").select("human_key", f"new.{ROW_ID}", F.col(f"old.{ROW_ID}").alias(f"previous_{ROW_ID}"), changes)
+    return changed.select("human_key", ROW_ID, f"previous_{ROW_ID}", "change.*")
+
+
 def configured_column_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per config table: the kept column count and whether refinement may start."""
     return R.configured_counts(_config(spark, data_dir))
