@@ -1,5 +1,6 @@
 """The 23 comparison methods on hand-built values, plus their laws."""
 
+import random
 from decimal import Decimal
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablerecon.functions.methods import METHOD_IDS, apply_method
-from tablerecon.functions.similarity import jaro_winkler
+from tablerecon.functions.similarity import jaro_winkler, jaro_winkler_batch
 
 # (method, a, b, options, expected); values are Spark SQL literals.
 CASES = [
@@ -183,3 +184,13 @@ def test_legacy_difference_is_minus_math_sub(spark):
     ).collect()
     for r in rows:
         assert (r["d"] is None and r["s"] is None) or r["d"] == -r["s"]
+
+
+def test_jaro_winkler_of_a_batch_equals_pair_by_pair():
+    draw = random.Random(3)
+    text = lambda longest: "".join(draw.choice("abcañ👍 ") for _ in range(draw.randint(1, longest)))
+    for longest in (1, 2, 5, 20, 63, 64):
+        pairs = [(text(longest), text(longest)) for _ in range(700)]
+        pairs += [(a, a[: len(a) // 2] + a[len(a) // 2 :][::-1]) for a, _ in pairs]
+        found = jaro_winkler_batch([a for a, _ in pairs], [b for _, b in pairs])
+        assert found.tolist() == [jaro_winkler(a, b) for a, b in pairs]
