@@ -56,18 +56,28 @@ def refine_table(spark: SparkSession, data_dir: str, table: str, config: DataFra
     return R.refine(raw, specs, table, passthrough=[ROW_ID])
 
 
+def _stored(refined: DataFrame, path: str) -> DataFrame:
+    """Write refined rows as the table at ``path`` and return them.
+
+    The rows come from the raw table, not from the files just written: another
+    refinement of the same table may replace those before the rows are read.
+    """
+    write_table(refined, path)
+    return refined
+
+
 def refine_raw_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed stock rows with human key, error list and validity flag, written
     as ``refined_raw_inventory`` (replacing an earlier version)."""
     root = out_dir or output_root(spark)
-    return write_table(refine_table(spark, data_dir, INVENTORY), refined_path(root, INVENTORY))
+    return _stored(refine_table(spark, data_dir, INVENTORY), refined_path(root, INVENTORY))
 
 
 def refine_raw_partners(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed partner rows keyed by partner code and country, written as
     ``refined_raw_partners``."""
     root = out_dir or output_root(spark)
-    return write_table(refine_table(spark, data_dir, PARTNERS), refined_path(root, PARTNERS))
+    return _stored(refine_table(spark, data_dir, PARTNERS), refined_path(root, PARTNERS))
 
 
 def stock_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -205,3 +205,15 @@ def test_partner_records_and_rejected_values(spark, scratch_dir):
         ("raw_partners", "tax_id", None, 1, days[3]), ("raw_partners", "tax_id", " ", 1, days[3]),
         ("raw_inventory", "qty", "diez", 2, days[1]), ("raw_inventory", "qty", "Diez", 1, days[0]),
     }
+
+
+def test_refined_rows_outlive_a_later_refinement(spark, scratch_dir):
+    from tablerecon.plans.stock import refine_raw_partners
+
+    config = [("raw_partners", "partner_code", "llave_humana", 1, "texto", "upper", None, None, True)]
+    spark.createDataFrame(config, R.CONFIG_SCHEMA).write.parquet(f"{scratch_dir}/ingest_config.parquet")
+    spark.createDataFrame([(1, "p1"), (2, None)], "load_seq bigint, partner_code string").write.parquet(f"{scratch_dir}/raw_partners.parquet")
+    first, again = (refine_raw_partners(spark, scratch_dir, f"{scratch_dir}/out") for _ in range(2))
+    stored = spark.read.parquet(f"{scratch_dir}/out/refined_raw_partners")
+    assert sorted(first.collect()) == sorted(again.collect()) == sorted(stored.collect())
+    assert {r["load_seq"]: r["partner_code"] for r in first.collect()} == {1: "P1", 2: None}
