@@ -4,6 +4,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from tablerecon.scratch import open_files
 from tablerecon.sources.sinks import merge_by_key, write_tables
 from tablerecon.sources.tables import catalog_tables, stored_tables, table_inventory
 
@@ -49,3 +50,12 @@ def test_listings_hold_tables_but_no_views(spark, scratch_dir):
     spark.range(1).createOrReplaceTempView("listed_view")
     assert {r[0] for r in table_inventory(catalog_tables(spark)).collect()} - before == {"listed_table"}
     spark.sql("drop table listed_table")
+
+
+def test_open_files_spare_the_sort_of_a_partitioned_write(spark):
+    spark.sql("create table parted_table (v long, job int) using parquet partitioned by (job)")
+    plan = lambda: spark.sql("explain insert into parted_table select id, cast(id % 2 as int) from range(9)").first()[0]
+    assert "Sort" in plan()
+    with open_files(spark, 2):
+        assert "Sort" not in plan()
+    spark.sql("drop table parted_table")
