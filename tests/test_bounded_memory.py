@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablerecon.operators.pairing import assign_global, pair_by_position
 from tablerecon.operators.reconcile import reconcile
+from tablerecon.plans.matching import propose_bank_matches
 from tablerecon.plans.settlement import match_document_numbers
 
 
@@ -32,7 +33,7 @@ def books(spark, scratch_dir):
     return scratch_dir
 
 
-@pytest.mark.parametrize("job", [match_document_numbers])
+@pytest.mark.parametrize("job", [match_document_numbers, propose_bank_matches])
 def test_entries_looked_up_are_not_copied_to_every_task(spark, books, job):
     found = job(spark, books)
     assert "Broadcast" not in plan_of(found)
