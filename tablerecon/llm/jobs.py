@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablerecon.llm import bit_planes, masked_lm, mixing, near_text, near_vectors, notices, quality, rules, secrets, token_files, tokens
 from tablerecon.llm.words import words_of
-from tablerecon.scratch import scratch_folder
+from tablerecon.scratch import scratch_folder, written
 from tablerecon.sources.tables import table_path
 
 
@@ -66,8 +66,8 @@ def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
-    """How well each document's words fit their neighbours, by a network trained on all of them."""
-    documents = _read(spark, folder, "documents")
+    """How well each document's tokens fit their neighbours, by a model trained on all of them."""
+    documents = written(masked_lm.tokenize(_read(spark, folder, "documents")))
     known = masked_lm.count_words(documents)
     return masked_lm.score(documents, known, masked_lm.train(documents, known))
 

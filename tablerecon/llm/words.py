@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -23,6 +25,13 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words_of(F.lower(text)), lambda w: F.hash(w))
 
 
+def parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Batches cut into smaller ones, so that what is made of each stays small."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def flat_lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The values of an Arrow list column in one array, and where each row's start.
 

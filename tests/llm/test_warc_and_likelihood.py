@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablerecon.llm import masked_lm, warc
-from tests.llm.tables import clashing, documents
+from tests.llm.tables import clashing, documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +83,40 @@ def test_training_prefers_words_in_their_places(spark):
     assert odd[0].log_likelihood == 0 and odd[0].per_word is None and odd[3].per_word < 0
 
 
+def test_neighbours_choose_between_equally_rare_words(spark):
+    draw = random.Random(4)
+    stored = lambda texts: spark.createDataFrame([(i, len(t), np.array(t, "<u2").tobytes()) for i, t in enumerate(texts)], "doc_id long, n_words long, tokens binary")
+    # Tokens below 50 are common, 50 and 51 too; even ones from 100 on follow 50, odd ones 51.
+    phrases = [[draw.randrange(50), draw.randrange(50), 50 + rare % 2, rare] for rare in range(100, 200)] * 400
+    draw.shuffle(phrases)
+    train = stored([sum(phrases[at : at + 50], []) for at in range(0, len(phrases), 50)])
+    known = masked_lm.count_words(train)
+    network = masked_lm.train(train.crossJoin(spark.range(20)).select(train.columns), known)
+    texts = [[1, first, rare, 2] for rare in range(100, 200) for first in (50, 51)]
+    found = {r.doc_id: r.log_likelihood for r in masked_lm.score(stored(texts), known, network).collect()}
+    for even in range(0, 100, 2):
+        odd = even + 1
+        assert found[2 * even] + found[2 * odd + 1] > found[2 * even + 1] + found[2 * odd] + 1
+
+
+def test_score_is_the_sum_over_hidden_tokens(spark):
+    made = documents(spark, [(i, prose(i, 40, 90)) for i in range(60)])
+    stored = masked_lm.tokenize(made)
+    known = masked_lm.count_words(stored)
+    network = masked_lm.train(stored, known)
+    ids = {r.doc_id: np.frombuffer(r.tokens, "<u2") for r in stored.collect()}
+    for r in masked_lm.score(made, known, network).where("doc_id < 5").collect():
+        outside, total = [masked_lm.OUTSIDE] * 2, 0.0
+        near = [*outside, *known.classes[ids[r.doc_id]], *outside]
+        for at, token in enumerate(ids[r.doc_id]):
+            around = np.array([[near[at + 2 + offset]] for offset in masked_lm.AROUND])
+            chosen = (known.beside[0, near[at + 1], token] + known.beside[1, near[at + 3], token]) / 2
+            total += network.log_probabilities(network.hidden(around))[0, known.classes[token]] + np.log(chosen)
+        assert r.log_likelihood == pytest.approx(total, rel=1e-4) and r.n_words == 40
+    for side, near in ((0, 3), (1, masked_lm.OUTSIDE)):
+        assert np.bincount(known.classes, known.beside[side, near], masked_lm.CLASSES) == pytest.approx(np.ones(masked_lm.CLASSES), abs=1e-3)
+
+
 def test_probabilities_sum_to_one_and_steps_see_both_sides():
     known = masked_lm.vocabulary(np.arange(masked_lm.BUCKETS) % 97)
     network = masked_lm.Network()
