@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablerecon.operators.pairing import assign_global, pair_by_position
 from tablerecon.operators.reconcile import reconcile
-from tablerecon.plans.matching import propose_bank_matches
+from tablerecon.plans.matching import _agreement, _agreement_by_value, propose_bank_matches
 from tablerecon.plans.settlement import match_document_numbers
 
 
@@ -38,3 +38,15 @@ def test_entries_looked_up_are_not_copied_to_every_task(spark, books, job):
     found = job(spark, books)
     assert "Broadcast" not in plan_of(found)
     assert (8, 2) in {(r.line_id, r.entry_id) for r in found.collect()}
+
+
+def test_columns_are_compared_row_by_row_in_one_shuffle_of_each_side(spark):
+    rows = [(i % 7, f"v{i % 5}", None if i % 3 else "x") for i in range(60)]
+    a = spark.createDataFrame(rows, "key long, one string, two string")
+    b = spark.createDataFrame(rows[5:40], "key long, one string, two string")
+    names = [["one", "two"]] * 2
+    built = _agreement([a, b], names)
+    assert "Generate" not in plan_of(built).split("SortMergeJoin")[1]
+    expected = {(i, j): [sum(1 for r in rows for s in rows[5:40] if r[0] == s[0] and r[i + 1] and s[j + 1] and same(r[i + 1], s[j + 1])) for same in (lambda x, y: True, str.__eq__)] for i in (0, 1) for j in (0, 1)}
+    for found in (built, _agreement_by_value([a, b], names)):
+        assert {(r.a, r.b): [r.compared, r.equal_rows] for r in found.collect()} == expected
