@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablerecon.llm.components import connected_components
-from tablerecon.llm.words import flat_lists, word_hashes
+from tablerecon.llm.words import flat_lists, parts, word_hashes
 from tablerecon.scratch import discard, written
 
 RUN = 5
@@ -39,7 +39,7 @@ def word_rarity(documents: DataFrame) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, texts = np.zeros(BUCKETS + 1, np.int64), 0
-        for batch in batches:
+        for batch in parts(batches):
             words, starts = flat_lists(batch.column("words"))
             rows = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
             counts += np.bincount(np.unique(rows * BUCKETS + (words & (BUCKETS - 1))) % BUCKETS, minlength=BUCKETS + 1)

@@ -20,6 +20,8 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
+from tablerecon.llm.words import parts
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -87,7 +89,7 @@ def encode_texts(documents: DataFrame, ranks: str, keep_ids: bool = True) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(ranks)
-        for batch in batches:
+        for batch in parts(batches):
             ids, counts, sums, decoded = [], [], [], []
             for text in batch.column("text"):
                 found = encode(encoding, text.as_py() or "")
