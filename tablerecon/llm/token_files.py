@@ -18,6 +18,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ SHARD_BYTES = 8 << 20
 PART_KEYS = 100_000
 #: Characters encoded at once, and distinct words whose ids a worker keeps.
 CHUNK, KNOWN = 2_000_000, 600_000
+#: Words handed to the tokenizer as one text.
+JOINED = 20_000
 
 _WHITE = "\\t-\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}"
 #: A space within a run of white space, where the tokenizer may join it to either side.
@@ -58,13 +61,37 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(len(vocabulary), bool)
+        # The vocabulary writes a space as this letter.
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words that each start with their only space, many as one text: such a token opens the next word."""
+        for start in range(0, len(words), JOINED):
+            part = words[start : start + JOINED]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, self.type)
+            cuts = [*np.flatnonzero(self.spaced[ids]).tolist(), len(ids)]
+            size, stored = self.type.itemsize, ids.tobytes()
+            self.known.update((word, stored[at * size : end * size]) for word, (at, end) in zip(part, pairwise(cuts), strict=True))
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
-        if len(self.known) > KNOWN:
-            self.known.clear()
-        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        # Words in use move on to the new half; the others are forgotten with the old one.
+        if len(self.known) > KNOWN // 2:
+            self.earlier, self.known = self.known, {}
+        words, others = [], []
+        for piece in pieces:
+            if piece not in self.known:
+                if piece in self.earlier:
+                    self.known[piece] = self.earlier[piece]
+                elif piece.startswith(" ") and piece[1:2].strip():
+                    words.append(piece)
+                else:
+                    others.append(piece)
+        self._learn(words)
+        for piece, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             self.known[piece] = array(self.type.char, found.ids).tobytes()
         return list(map(self.known.__getitem__, pieces))
 
@@ -75,7 +102,7 @@ class Encoder:
         starts = starts - starts[0]
         words = pieces.flatten().dictionary_encode()
         codes = words.indices.to_numpy().copy()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         # The first piece of a text has no space before it.
         firsts = [distinct[c] for c in codes[starts[:-1]]]
         codes[starts[:-1]] = len(distinct) + np.arange(len(firsts))

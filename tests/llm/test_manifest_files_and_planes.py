@@ -6,6 +6,7 @@ import random
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -85,6 +86,23 @@ def test_token_files_hold_what_the_tokenizer_gives(spark):
     assert sorted((r[0], r[1], r[2], bytes(r[3])) for r in found.collect()) == expected
 
 
+def test_words_in_use_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN", 20)
+    encoder, given = token_files.Encoder(token_files.tokenizer_file()), []
+    tokenizer = encoder.tokenizer
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    for i in range(40):
+        text = f"each of the same words, beside\nnew{i} ones{i}"
+        assert np.frombuffer(encoder.encode(pa.array([text]))[0].as_py(), encoder.type).tolist() == tokenizer.encode(text).ids
+    assert "".join(given).count(" same") == 1
+
+
 def test_token_files_with_missing_repeated_and_null_ids(spark):
     table = documents(spark, [(1, "a"), (2, "b"), (2, "b c"), (2, "b"), (None, "x"), (None, "y z")])
     path, found = stored(spark, table)
